@@ -425,3 +425,77 @@ def approx_top_stations(spark, data_dir, n: int = 20) -> DataFrame:
 
 def station_climate_clusters(spark, data_dir, k: int = 4) -> DataFrame:
     return K.station_climate_clusters(Dataset(spark, data_dir).tables().monthly, k)
+
+
+# -- incremental merges and streams -------------------------------------------------------
+
+def upsert_observations(spark, data_dir, files_per_commit: int = 200, max_commits: int | None = None,
+                        warehouse: str | None = None) -> DataFrame:
+    from stationflow.streaming.incremental import upsert_observations as upsert
+
+    ds = Dataset(spark, data_dir, warehouse)
+    return upsert(spark, ds.raw(), ds.store("incremental"), "readings", files_per_commit, max_commits)
+
+
+def refresh_monthly_aggregates(spark, data_dir, files_per_commit: int = 200, max_commits: int | None = None,
+                               warehouse: str | None = None) -> DataFrame:
+    from stationflow.streaming.incremental import refresh_monthly_aggregates as refresh
+
+    ds = Dataset(spark, data_dir, warehouse)
+    return refresh(spark, ds.raw(), ds.store("incremental"), "monthly_aggregates_corrected", files_per_commit, max_commits)
+
+
+def _stream_root(ds: Dataset, name: str) -> str:
+    return f"{ds.warehouse()}/streams/{name}"
+
+
+def stream_extreme_events(spark, data_dir, max_files_per_trigger: int | None = None,
+                          warehouse: str | None = None) -> DataFrame:
+    from stationflow.streaming.events import stream_extreme_events as run
+    from stationflow.streaming.sources import observation_stream
+
+    ds = Dataset(spark, data_dir, warehouse)
+    root = _stream_root(ds, "stream_extreme_events")
+    run(observation_stream(spark, ds.path("observations"), max_files_per_trigger), f"{root}/events", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/events").select("station_id", "date", "event_type", "value", "loaded_at")
+
+
+def stream_recent_extreme_events(spark, data_dir, max_files_per_trigger: int | None = None,
+                                 warehouse: str | None = None) -> DataFrame:
+    from stationflow.sources.store import TableStore
+    from stationflow.streaming.events import stream_recent_extreme_events as run
+    from stationflow.streaming.sources import observation_stream
+
+    ds = Dataset(spark, data_dir, warehouse)
+    root = _stream_root(ds, "stream_recent_extreme_events")
+    store = TableStore(spark, f"{root}/tables")
+    run(observation_stream(spark, ds.path("observations"), max_files_per_trigger), store, "latest", f"{root}/checkpoint")
+    return store.read("latest", ("station_id", "year", "event_type", "value", "date"))
+
+
+def stream_daily_precipitation(spark, data_dir, max_files_per_trigger: int | None = None,
+                               warehouse: str | None = None) -> DataFrame:
+    from stationflow.sources.store import TableStore
+    from stationflow.streaming.precipitation import daily_totals
+    from stationflow.streaming.precipitation import stream_daily_precipitation as run
+    from stationflow.streaming.sources import observation_stream
+
+    ds = Dataset(spark, data_dir, warehouse)
+    root = _stream_root(ds, "stream_daily_precipitation")
+    store = TableStore(spark, f"{root}/tables")
+    run(observation_stream(spark, ds.path("observations"), max_files_per_trigger), store, "daily", f"{root}/checkpoint")
+    return daily_totals(store.read("daily"))
+
+
+def stream_ingest_monitor(spark, data_dir, max_files_per_trigger: int | None = None,
+                          warehouse: str | None = None) -> DataFrame:
+    from stationflow.sources.store import TableStore
+    from stationflow.streaming.monitor import ingest_report
+    from stationflow.streaming.monitor import stream_ingest_monitor as run
+    from stationflow.streaming.sources import observation_stream
+
+    ds = Dataset(spark, data_dir, warehouse)
+    root = _stream_root(ds, "stream_ingest_monitor")
+    store = TableStore(spark, f"{root}/tables")
+    run(observation_stream(spark, ds.path("observations"), max_files_per_trigger), store, "files", f"{root}/checkpoint")
+    return ingest_report(store.read("files"))

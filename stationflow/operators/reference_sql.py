@@ -373,3 +373,39 @@ EXTREME_EVENTS_BY_COUNTRY_YEAR_SQL = with_tables(
     FROM events WHERE date IS NOT NULL
     GROUP BY substr(station_id, 1, 2), CAST(year(date) AS INTEGER), event_type"""
 )
+
+# -- incremental merges and streams ----------------------------------------------------
+
+UPSERT_OBSERVATIONS_SQL = DEDUPLICATE_OBSERVATIONS_SQL
+REFRESH_MONTHLY_AGGREGATES_SQL = MONTHLY_AGGREGATES_CORRECTED_SQL
+
+STREAM_EXTREME_EVENTS_SQL = with_tables(
+    """SELECT station_id, date,
+      CASE WHEN element = 'TMAX' AND value > 300 THEN 'heatwave'
+           WHEN element = 'TMIN' AND value < 50 THEN 'coldwave'
+           WHEN element = 'PRCP' AND value >= 700 THEN 'heavy_precip'
+           WHEN element = 'SNWD' AND value >= 10 THEN 'heavy_snow' END AS event_type,
+      CASE WHEN element = 'SNWD' THEN CAST(value AS DOUBLE) ELSE CAST(value AS DOUBLE) / 10 END AS value,
+      loaded_at
+    FROM typed
+    WHERE (element = 'TMAX' AND value > 300) OR (element = 'TMIN' AND value < 50)
+       OR (element = 'PRCP' AND value >= 700) OR (element = 'SNWD' AND value >= 10)"""
+)
+
+STREAM_RECENT_EXTREME_EVENTS_SQL = RECENT_EXTREME_EVENTS_SQL
+
+STREAM_DAILY_PRECIPITATION_SQL = with_tables(
+    """SELECT station_id, date, CAST(sum(value) AS DOUBLE) / 10 AS total_precip, CAST(count(*) AS BIGINT) AS readings
+    FROM typed
+    WHERE element = 'PRCP' AND date >= DATE '2019-01-01'
+      AND epoch(loaded_at) < (CAST(date - DATE '1970-01-01' AS BIGINT) + 31) * 86400
+    GROUP BY station_id, date"""
+)
+
+STREAM_INGEST_MONITOR_SQL = f"""
+SELECT source_file, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT station_id) AS BIGINT) AS stations,
+  CAST(count(*) - count(value) AS BIGINT) AS null_values,
+  CAST(count(CASE WHEN value IS NOT NULL AND ({_PARSED_VALUE}) IS NULL THEN 1 END) AS BIGINT) AS bad_values,
+  CAST(count(CASE WHEN ({_PARSED_DATE}) IS NULL THEN 1 END) AS BIGINT) AS bad_dates,
+  min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM observations GROUP BY source_file"""

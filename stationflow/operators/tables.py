@@ -178,12 +178,15 @@ def monthly_value_distribution(
     )
 
 
-def extreme_events(obs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def extreme_events(
+    obs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, extra_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """Every daily reading that crosses a fixed threshold, one row per qualifying
     row (repeats included), tested on the raw value: heatwave (TMAX above),
     coldwave (TMIN below), heavy_precip and heavy_snow (PRCP, SNWD at least).
     ``value`` is raw / 10, except heavy_snow, which stays in millimetres.
-    Sentinels such as 9999 qualify; null values never do.
+    Sentinels such as 9999 qualify; null values never do. ``extra_columns`` of
+    the readings (such as ``loaded_at``) are carried along.
 
     A narrow projection and filter: no shuffle.
     """
@@ -197,7 +200,7 @@ def extreme_events(obs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
     value = F.when(el == SNWD, v.cast("double")).otherwise(v / 10.0)
     return (
         obs.where(el.isin(TMAX, TMIN, PRCP, SNWD) & v.isNotNull())
-        .select("station_id", "date", event_type.alias("event_type"), value.alias("value"))
+        .select("station_id", "date", event_type.alias("event_type"), value.alias("value"), *extra_columns)
         .where(F.col("event_type").isNotNull())
     )
 
