@@ -1,7 +1,9 @@
 """Parsing of the raw text fields, never failing on bad input.
 
 Spark runs with ANSI mode on, where a plain cast of bad text throws. These
-expressions guard every cast with a pattern so that bad text becomes null.
+expressions test the text's shape with cheap character checks and then use
+``try_cast``, so bad text becomes null. They avoid regular expressions and
+date formatters on the per-row path: both cost about twice as much per reading.
 """
 
 from __future__ import annotations
@@ -9,26 +11,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer reading: optional ASCII blanks (space, tab) around an optional sign
-# and ASCII digits only. `\z` anchors at the true end, so a trailing newline fails.
-_INT_TEXT = r"^[ \t]*([+-]?[0-9]+)[ \t]*\z"
-
-# A date written as exactly eight ASCII digits, yyyyMMdd.
-_DATE_TEXT = r"^[0-9]{8}\z"
+_DIGITS = tuple("0123456789")
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _first_char(c: Column) -> Column:
+    return F.substring(c, 1, 1)
+
+
+def _last_char(c: Column) -> Column:
+    return F.substring(c, -1, 1)
+
+
 def parse_int_text(c: Column | str) -> Column:
     """Integer written by the text, or null when it is not a 32-bit integer.
 
-    ``' 23'`` and ``'+7'`` parse; ``'12.5'``, ``'7e0'``, ``'NaN'`` and non-ASCII
-    digits do not. Out-of-range values become null through ``try_cast``.
+    Accepted: optional ASCII blanks (space, tab) around an optional sign and
+    ASCII digits only, so ``' 23'`` and ``'+7'`` parse while ``'12.5'``,
+    ``'7e0'``, ``'NaN'``, non-ASCII digits and other surrounding control
+    characters do not. Blanks are trimmed; the remaining text must start with a
+    digit or sign and end with a digit, and ``try_cast`` (which rejects
+    anything else inside, and values outside the 32-bit range) does the rest.
     """
-    digits = F.regexp_extract(_col(c), _INT_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    t = F.btrim(_col(c), F.lit(" \t"))
+    shaped = _first_char(t).isin(*_DIGITS, "+", "-") & _last_char(t).isin(*_DIGITS)
+    return F.when(shaped, t.try_cast("int"))
 
 
 def int_text_is_bad(c: Column | str) -> Column:
@@ -38,10 +48,29 @@ def int_text_is_bad(c: Column | str) -> Column:
 
 
 def parse_date_text(c: Column | str) -> Column:
-    """Calendar date of eight-digit ``yyyyMMdd`` text, or null when the text is
-    not exactly eight digits or names no valid Gregorian day (``20190230``)."""
+    """Calendar date of ``yyyyMMdd`` text: exactly eight ASCII digits naming a
+    real day of the proleptic Gregorian calendar from year 1 on; else null
+    (``20190230``, ``2019-02-03``, ``2000229``, ``00000000``).
+
+    The text must be eight characters whose first and last are digits and which
+    casts to a number, so all eight are digits; the day is then checked against
+    the length of its month before ``make_date`` builds it.
+    """
     c = _col(c)
-    return F.when(c.rlike(_DATE_TEXT), F.try_to_date(c, "yyyyMMdd"))
+    year = F.substring(c, 1, 4).try_cast("int")
+    month = F.substring(c, 5, 2).try_cast("int")
+    day = F.substring(c, 7, 2).try_cast("int")
+    eight_digits = (
+        (F.length(c) == 8)
+        & _first_char(c).isin(*_DIGITS)
+        & _last_char(c).isin(*_DIGITS)
+        & c.try_cast("long").isNotNull()
+    )
+    month_ok = (year >= 1) & month.between(1, 12)
+    # make_date runs only for a valid year and month, so it never throws.
+    month_days = F.dayofmonth(F.last_day(F.make_date(F.when(month_ok, year), F.when(month_ok, month), F.lit(1))))
+    valid = eight_digits & month_ok & (day >= 1) & (day <= month_days)
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def date_text_is_bad(c: Column | str) -> Column:

@@ -36,7 +36,9 @@ def station_climate_clusters(monthly: DataFrame, k: int = 4, seed: int = 7) -> D
     its annual precipitation (sum of its monthly means) and ``months_observed``,
     the number of non-null features before filling.
     """
-    feats = station_climate_features(monthly)
+    # One row per station: small, and read by several fitting passes, so its
+    # lineage is cut with a reliable checkpoint in the shared folder.
+    feats = station_climate_features(monthly).checkpoint()
     cols = [c for c in feats.columns if c != "station_id"]
     means = feats.agg(*[F.avg(c).alias(c) for c in cols]).first()
     filled = feats.select(

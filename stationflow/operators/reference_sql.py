@@ -22,7 +22,7 @@ def round_half_away_sql(num: str, den: str, places: int) -> str:
 OBS_CTE = r"""
 obs AS (
   SELECT station_id,
-         CASE WHEN regexp_full_match(date, '[0-9]{8}')
+         CASE WHEN regexp_full_match(date, '[0-9]{8}') AND date >= '0001'
               THEN CAST(TRY_STRPTIME(date, '%Y%m%d') AS DATE) END AS date,
          element,
          CASE WHEN regexp_full_match(value, '[ \t]*[+-]?[0-9]+[ \t]*')
@@ -264,7 +264,10 @@ PROFILE_RECENT_QUALITY_SQL = with_tables(
 
 _RAW = "station_id, date, element, value, mflag, qflag, sflag, obs_time, source_file, loaded_at"
 
-_PARSED_DATE = r"CASE WHEN regexp_full_match(date, '[0-9]{8}') THEN CAST(TRY_STRPTIME(date, '%Y%m%d') AS DATE) END"
+_PARSED_DATE = (
+    r"CASE WHEN regexp_full_match(date, '[0-9]{8}') AND date >= '0001' "
+    r"THEN CAST(TRY_STRPTIME(date, '%Y%m%d') AS DATE) END"
+)
 _PARSED_VALUE = (
     r"CASE WHEN regexp_full_match(value, '[ \t]*[+-]?[0-9]+[ \t]*') "
     r"THEN TRY_CAST(regexp_extract(value, '[+-]?[0-9]+') AS INTEGER) END"

@@ -41,8 +41,9 @@ def _file_list(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], "source_file string")
 
 
-def _rows_of(raw: DataFrame, files: DataFrame) -> DataFrame:
-    return raw.join(files, "source_file", "left_semi").select(*RAW_COLUMNS)
+def _rows_of(raw: DataFrame, names: list[str]) -> DataFrame:
+    """Rows of the named files: an ``IN`` filter on the scan, pushed to Parquet."""
+    return raw.where(F.col("source_file").isin(*names)).select(*RAW_COLUMNS)
 
 
 def upsert_observations(spark: SparkSession, raw: DataFrame, store: TableStore, name: str = "readings",
@@ -56,7 +57,7 @@ def upsert_observations(spark: SparkSession, raw: DataFrame, store: TableStore,
         if max_commits is not None and i >= max_commits:
             break
         files = _file_list(spark, chunk)
-        incoming = _rows_of(raw, files)
+        incoming = _rows_of(raw, chunk)
         current = store.read(name) if store.exists(name) else None
         merged = deduplicate_observations(incoming if current is None else current.unionByName(incoming))
         done = files if applied is None else applied.unionByName(files)
@@ -95,9 +96,14 @@ def refresh_monthly_aggregates(spark: SparkSession, raw: DataFrame, store: Table
         if max_commits is not None and i >= max_commits:
             break
         files = _file_list(spark, chunk)
-        incoming = _rows_of(raw, files)
+        incoming = _rows_of(raw, chunk)
         readings = store.read_extra(name, "readings")
-        merged = deduplicate_observations(incoming if readings is None else readings.unionByName(incoming))
+        version = store.begin(name)
+        # The merged readings are written first and read back, so the monthly
+        # recomputation reads them from storage instead of merging twice.
+        merged = version.write_extra(
+            "readings", deduplicate_observations(incoming if readings is None else readings.unionByName(incoming))
+        )
         touched = _touched(parse_observations(incoming))
         fresh = monthly_aggregates(_match_months(parse_observations(merged), touched, "left_semi"))
         if store.exists(name):
@@ -105,7 +111,8 @@ def refresh_monthly_aggregates(spark: SparkSession, raw: DataFrame, store: Table
             table = kept.unionByName(fresh.select(*columns))
         else:
             table = fresh.select(*columns)
-        done = files if applied is None else applied.unionByName(files)
-        store.write(table, name, meta={"files": len(chunk)}, extra={"applied": done, "readings": merged})
+        version.write_data(table)
+        version.write_extra("applied", files if applied is None else applied.unionByName(files))
+        version.commit({"files": len(chunk)})
         applied = store.read_extra(name, "applied")
     return store.read(name, columns)
