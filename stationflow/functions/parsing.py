@@ -2,8 +2,8 @@
 
 Spark runs with ANSI mode on, where a plain cast of bad text throws. These
 expressions test the text's shape with cheap character checks and then use
-``try_cast``, so bad text becomes null. They avoid regular expressions and
-date formatters on the per-row path: both cost about twice as much per reading.
+``try_`` functions, so bad text becomes null. They avoid regular expressions
+and date formatters on the per-row path, which cost more per reading.
 """
 
 from __future__ import annotations
@@ -52,25 +52,21 @@ def parse_date_text(c: Column | str) -> Column:
     real day of the proleptic Gregorian calendar from year 1 on; else null
     (``20190230``, ``2019-02-03``, ``2000229``, ``00000000``).
 
-    The text must be eight characters whose first and last are digits and which
-    casts to a number, so all eight are digits; the day is then checked against
-    the length of its month before ``make_date`` builds it.
+    Eight characters whose first and last are digits and which cast to an
+    integer are eight digits; the integer is split arithmetically into year,
+    month and day, and ``try_make_timestamp_ntz`` returns null for a day that
+    does not exist. The expression stays small, which keeps it inside
+    whole-stage code generation where filters repeat it.
     """
     c = _col(c)
-    year = F.substring(c, 1, 4).try_cast("int")
-    month = F.substring(c, 5, 2).try_cast("int")
-    day = F.substring(c, 7, 2).try_cast("int")
-    eight_digits = (
-        (F.length(c) == 8)
-        & _first_char(c).isin(*_DIGITS)
-        & _last_char(c).isin(*_DIGITS)
-        & c.try_cast("long").isNotNull()
-    )
-    month_ok = (year >= 1) & month.between(1, 12)
-    # make_date runs only for a valid year and month, so it never throws.
-    month_days = F.dayofmonth(F.last_day(F.make_date(F.when(month_ok, year), F.when(month_ok, month), F.lit(1))))
-    valid = eight_digits & month_ok & (day >= 1) & (day <= month_days)
-    return F.when(valid, F.make_date(year, month, day))
+    n = c.try_cast("int")
+    shaped = (F.length(c) == 8) & _first_char(c).isin(*_DIGITS) & _last_char(c).isin(*_DIGITS)
+    year = F.floor(n / 10000).cast("int")
+    month = (F.floor(n / 100) % 100).cast("int")
+    day = (n % 100).cast("int")
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    # Year 0 would be accepted by the calendar functions; it is not a Gregorian year.
+    return F.when(shaped & (n >= 10000), midnight.cast("date"))
 
 
 def date_text_is_bad(c: Column | str) -> Column:

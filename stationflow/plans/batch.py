@@ -22,12 +22,22 @@ from stationflow.schema import MONTHLY_GRAIN_MAX_MONTHS
 _SCOPE = ("country_prefix", "start_year", "end_year")
 
 
+def prefix_lengths(prefixes: DataFrame) -> list[int]:
+    """The distinct lengths of the requested prefixes: a handful of integers,
+    so each table row is expanded only into prefixes of those lengths."""
+    return sorted(r[0] for r in prefixes.select(F.length("country_prefix")).distinct().collect())
+
+
 def _expand_prefixes(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Rows tagged with each prefix of their station id that appears in
-    ``prefixes`` (one column ``country_prefix``)."""
+    ``prefixes`` (one column ``country_prefix``). Only prefix lengths some
+    scope asks for are generated; a prefix longer than the id matches nothing."""
+    lengths = prefix_lengths(prefixes)
+    if not lengths:
+        return rows.withColumn("country_prefix", F.lit(None).cast("string")).where(F.lit(False))
     n = F.length("station_id")
-    all_prefixes = F.transform(F.sequence(F.lit(0), n), lambda i: F.substring(F.col("station_id"), 1, i))
-    expanded = rows.withColumn("country_prefix", F.explode(all_prefixes))
+    candidates = F.array(*[F.when(n >= k, F.substring(F.col("station_id"), 1, k)) for k in lengths])
+    expanded = rows.withColumn("country_prefix", F.explode(F.filter(candidates, lambda p: p.isNotNull())))
     return expanded.join(prefixes, "country_prefix", "left_semi")
 
 

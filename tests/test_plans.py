@@ -47,6 +47,14 @@ def test_events_do_not_shuffle(ds):
     assert "Exchange" not in tree(T.extreme_events(ds.observations()))
 
 
+def test_first_row_per_group_limits_before_shuffle(ds):
+    tables = ds.tables()
+    for df in (tables.yearly_summary, tables.recent):
+        p = tree(df)
+        assert p.count("WindowGroupLimit") == 2  # a partial limit below the exchange, a final one above
+        assert p.index("Exchange") < p.rindex("WindowGroupLimit")
+
+
 def test_distribution_scans_readings_once(ds):
     p = tree(T.monthly_value_distribution(T.monthly_aggregates(ds.observations())))
     assert p.count("Scan parquet") == 1
