@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.parsing import country_code, parse_date_text, parse_int_text
-from stationflow.schema import PARSED_COLUMNS, RAW_COLUMNS, RAW_CSV_SCHEMA, RAW_SCHEMA
+from stationflow.schema import PARSED_COLUMNS, RAW_CSV_SCHEMA, RAW_SCHEMA
 
 
 def read_raw_observations(spark: SparkSession, path: str) -> DataFrame:
@@ -64,6 +64,3 @@ def parse_observations(raw: DataFrame) -> DataFrame:
         ]
     )
 
-
-def raw_columns() -> tuple[str, ...]:
-    return RAW_COLUMNS

@@ -28,8 +28,3 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
         raw = spark.read.parquet(path)
     return select_stations(raw)
 
-
-def read_station_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Station metadata rows with the id under its stored name, for lookups that
-    report the metadata row itself."""
-    return spark.read.parquet(path)

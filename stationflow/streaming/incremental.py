@@ -7,13 +7,20 @@ so a stopped run resumes at the first unapplied file and a file already applied
 is never applied again. Because the newest delivery of a reading wins whatever
 the order files are merged in, a commit of several files equals applying them
 one by one.
+
+The stored tables are partitioned by year (the year of the reading's date;
+invalid dates form the null partition). A commit reads and rewrites only the
+year partitions its files touch; the others stay where they are and the new
+version points at them. A day's delivery therefore costs the readings of that
+year, not the whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.functions.parsing import parse_date_text
 from stationflow.operators.cleaning import deduplicate_observations
 from stationflow.operators.tables import monthly_aggregates
 from stationflow.schema import RAW_COLUMNS, TABLE_COLUMNS
@@ -21,6 +28,7 @@ from stationflow.sources.observations import parse_observations
 from stationflow.sources.store import TableStore
 
 _MONTH_KEY = ("station_id", "year", "month")
+_YEAR_PART = "year_part"
 
 
 def pending_files(raw: DataFrame, applied: DataFrame | None) -> list[str]:
@@ -46,6 +54,28 @@ def _rows_of(raw: DataFrame, names: list[str]) -> DataFrame:
     return raw.where(F.col("source_file").isin(*names)).select(*RAW_COLUMNS)
 
 
+def reading_year() -> Column:
+    """Partition of a raw reading: the year of its parsed date, null if invalid.
+    All deliveries of one (station, date, element) share it."""
+    return F.year(parse_date_text("date"))
+
+
+def _years(df: DataFrame, column: str) -> list:
+    """Distinct partition values present: at most one per calendar year."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def _merge_readings(store: TableStore, name: str, key: str, incoming: DataFrame, version) -> tuple[DataFrame, list]:
+    """Merge ``incoming`` raw rows into the year partitions of the readings set
+    ``key`` they touch; returns the merged partitions and their years."""
+    incoming = incoming.withColumn(_YEAR_PART, reading_year())
+    years = _years(incoming, _YEAR_PART)
+    current = store.read_extra(name, key, years) if key else (store.read(name, partitions=years) if store.exists(name) else None)
+    both = incoming if current is None else current.select(*RAW_COLUMNS, _YEAR_PART).unionByName(incoming)
+    merged = deduplicate_observations(both.drop(_YEAR_PART)).withColumn(_YEAR_PART, reading_year())
+    return version.write_partitions(merged, _YEAR_PART, key), years
+
+
 def upsert_observations(spark: SparkSession, raw: DataFrame, store: TableStore, name: str = "readings",
                         files_per_commit: int = 200, max_commits: int | None = None) -> DataFrame:
     """Merge delivered files into the clean readings table ``name``, keyed by
@@ -57,19 +87,14 @@ def upsert_observations(spark: SparkSession, raw: DataFrame, store: TableStore,
         if max_commits is not None and i >= max_commits:
             break
         files = _file_list(spark, chunk)
-        incoming = _rows_of(raw, chunk)
-        current = store.read(name) if store.exists(name) else None
-        merged = deduplicate_observations(incoming if current is None else current.unionByName(incoming))
-        done = files if applied is None else applied.unionByName(files)
-        store.write(merged, name, meta={"files": len(chunk)}, extra={"applied": done})
+        version = store.begin(name)
+        _merge_readings(store, name, "", _rows_of(raw, chunk), version)
+        version.write_extra("applied", files if applied is None else applied.unionByName(files))
+        version.commit({"files": len(chunk)})
         applied = store.read_extra(name, "applied")
     return store.read(name).select(*RAW_COLUMNS)
 
 
-def _touched(parsed: DataFrame) -> DataFrame:
-    return parsed.select(*_MONTH_KEY).distinct()
-
-
 def _match_months(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on (station, year, month), a null year and month (the
     invalid-date group) matching itself."""
@@ -83,11 +108,11 @@ def refresh_monthly_aggregates(spark: SparkSession, raw: DataFrame, store: Table
                                max_commits: int | None = None) -> DataFrame:
     """Keep the corrected monthly table ``name`` current as files arrive.
 
-    Each commit merges the files' rows into the corrected readings (kept beside
-    the table), recomputes only the station-months those rows touch from the
-    corrected readings of those months, and keeps every other stored row as it
-    was. The readings, the monthly table and the applied-file list are
-    committed as one version. Returns the stored monthly table.
+    Each commit merges the files' rows into the corrected readings kept beside
+    the table (only the year partitions they touch), recomputes only the
+    station-months those rows touch from the corrected readings, keeps every
+    other row, and commits readings, table and applied-file list as one
+    version. Returns the stored monthly table.
     """
     columns = TABLE_COLUMNS["monthly_aggregates"]
     applied = store.read_extra(name, "applied")
@@ -97,21 +122,15 @@ def refresh_monthly_aggregates(spark: SparkSession, raw: DataFrame, store: Table
             break
         files = _file_list(spark, chunk)
         incoming = _rows_of(raw, chunk)
-        readings = store.read_extra(name, "readings")
         version = store.begin(name)
-        # The merged readings are written first and read back, so the monthly
-        # recomputation reads them from storage instead of merging twice.
-        merged = version.write_extra(
-            "readings", deduplicate_observations(incoming if readings is None else readings.unionByName(incoming))
-        )
-        touched = _touched(parse_observations(incoming))
-        fresh = monthly_aggregates(_match_months(parse_observations(merged), touched, "left_semi"))
+        merged, years = _merge_readings(store, name, "readings", incoming, version)
+        touched = parse_observations(incoming).select(*_MONTH_KEY).distinct()
+        fresh = monthly_aggregates(_match_months(parse_observations(merged.select(*RAW_COLUMNS)), touched, "left_semi"))
+        table = fresh.select(*columns)
         if store.exists(name):
-            kept = _match_months(store.read(name), touched, "left_anti").select(*columns)
-            table = kept.unionByName(fresh.select(*columns))
-        else:
-            table = fresh.select(*columns)
-        version.write_data(table)
+            kept = _match_months(store.read(name, columns, partitions=years), touched, "left_anti").select(*columns)
+            table = kept.unionByName(table)
+        version.write_partitions(table, "year")
         version.write_extra("applied", files if applied is None else applied.unionByName(files))
         version.commit({"files": len(chunk)})
         applied = store.read_extra(name, "applied")

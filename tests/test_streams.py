@@ -79,3 +79,17 @@ def test_stream_rerun_from_checkpoint_adds_nothing(spark, scratch):
     jobs.stream_daily_precipitation(spark, path, warehouse=scratch)
     again = jobs.stream_daily_precipitation(spark, path, warehouse=scratch)
     assert_same_rows(again, con, R.STREAM_DAILY_PRECIPITATION_SQL)
+
+
+def test_merge_rewrites_only_touched_years(spark, scratch):
+    from stationflow.plans.bundle import Dataset
+
+    path = sf_dir("odd")
+    jobs.upsert_observations(spark, path, files_per_commit=100, max_commits=3, warehouse=scratch)
+    store = Dataset(spark, path, scratch).store("incremental")
+    before = store.partitions("readings")
+    jobs.upsert_observations(spark, path, files_per_commit=100, max_commits=1, warehouse=scratch)
+    after = store.partitions("readings")
+    changed = {d for d in after if after[d] != before.get(d)}
+    assert changed, "the commit wrote something"
+    assert len(changed) < len(after), "untouched years keep their files"
