@@ -21,6 +21,11 @@ from stationflow.sources.stations import read_stations
 from stationflow.sources.store import TableStore, shared_folder
 
 
+# Layout of stored tables, stream checkpoints and commit records under the
+# warehouse; a change of layout starts from a fresh folder.
+WAREHOUSE_LAYOUT = "layout-1"
+
+
 @dataclass
 class Tables:
     monthly: DataFrame
@@ -104,7 +109,7 @@ class Dataset:
         if self._warehouse:
             return self._warehouse.rstrip("/")
         digest = hashlib.sha1(self.data_dir.encode("utf-8")).hexdigest()[:16]
-        return f"{shared_folder(self.spark)}/stationflow/{digest}"
+        return f"{shared_folder(self.spark)}/stationflow/{WAREHOUSE_LAYOUT}/{digest}"
 
     def store(self, area: str = "tables") -> TableStore:
         return TableStore(self.spark, f"{self.warehouse()}/{area}")

@@ -51,7 +51,7 @@ def stream_recent_extreme_events(raw_stream: DataFrame, store: TableStore, name:
     keys replace their rows in the stored table."""
     state = latest_event_state(raw_stream)
 
-    def merge(current, batch, batch_id):
+    def write_batch(batch, batch_id, version):
         updated = batch.select(
             "station_id",
             F.year("latest.date").alias("year"),
@@ -59,11 +59,12 @@ def stream_recent_extreme_events(raw_stream: DataFrame, store: TableStore, name:
             F.col("latest.value").alias("value"),
             F.col("latest.date").alias("date"),
         ).select("station_id", "year", "event_type", report_value(snow_unit).alias("value"), "date")
-        if current is None:
-            return updated, {}
-        # Updated keys replace their stored rows; the batch is read once.
-        both = current.withColumn("_new", F.lit(False)).unionByName(updated.withColumn("_new", F.lit(True)))
-        newest = Window.partitionBy("station_id", "event_type").orderBy(F.col("_new").desc())
-        return both.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_new", "_rn"), {}
+        if store.exists(name):
+            # Updated keys replace their stored rows; the batch is read once.
+            current = store.read(name).withColumn("_new", F.lit(False))
+            both = current.unionByName(updated.withColumn("_new", F.lit(True)))
+            newest = Window.partitionBy("station_id", "event_type").orderBy(F.col("_new").desc())
+            updated = both.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_new", "_rn")
+        version.write_data(updated)
 
-    return merge_into_store(state, store, name, merge, checkpoint, output_mode="update", wait=wait)
+    return merge_into_store(state, store, name, write_batch, checkpoint, output_mode="update", wait=wait)

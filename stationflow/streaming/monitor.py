@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.parsing import date_text_is_bad, int_text_is_bad
 from stationflow.sources.store import TableStore
-from stationflow.streaming.sinks import merge_into_store
+from stationflow.streaming.sinks import merge_into_store, partition_values
 
 
 def file_station_partials(raw: DataFrame) -> DataFrame:
@@ -23,8 +23,17 @@ def file_station_partials(raw: DataFrame) -> DataFrame:
     )
 
 
+FILE_BUCKETS = 64
+
+
+def file_bucket():
+    """Storage bucket of a delivered file's rows: a hash of its name, so a batch
+    of new files rewrites only their buckets."""
+    return F.pmod(F.xxhash64("source_file"), F.lit(FILE_BUCKETS)).cast("int")
+
+
 def _combine(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("source_file", "station_id").agg(
+    return partials.groupBy("source_file", "station_id", "bucket").agg(
         F.sum("rows").alias("rows"),
         F.sum("null_values").alias("null_values"),
         F.sum("bad_values").alias("bad_values"),
@@ -39,13 +48,15 @@ def stream_ingest_monitor(raw_stream: DataFrame, store: TableStore, name: str, c
     station grain lets a file delivered twice still count distinct stations
     correctly; ``ingest_report`` rolls it up per file."""
 
-    def merge(current, batch, batch_id):
-        partial = file_station_partials(batch)
-        if current is not None:
-            partial = _combine(current.unionByName(partial))
-        return partial, {}
+    def write_batch(batch, batch_id, version):
+        partial = file_station_partials(batch).withColumn("bucket", file_bucket())
+        buckets = partition_values(partial, "bucket")
+        if store.exists(name):
+            # Only the buckets of this batch's files are read and rewritten.
+            partial = _combine(store.read(name, partitions=buckets).unionByName(partial))
+        version.write_partitions(partial, "bucket")
 
-    return merge_into_store(raw_stream, store, name, merge, checkpoint, wait=wait)
+    return merge_into_store(raw_stream, store, name, write_batch, checkpoint, wait=wait)
 
 
 def ingest_report(state: DataFrame) -> DataFrame:

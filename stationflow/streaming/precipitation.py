@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from stationflow.schema import PRCP
 from stationflow.sources.observations import parse_observations
 from stationflow.sources.store import TableStore
-from stationflow.streaming.sinks import merge_into_store
+from stationflow.streaming.sinks import merge_into_store, partition_values
 
 SECONDS_PER_DAY = 86400
 
+# Stored state: partial sums per station and day, partitioned by year.
+_STATE = ("station_id", "date", "value_sum", "values", "readings", "year")
+
 
 def on_time(max_late_days: int = 30) -> Column:
     """True when a reading arrived before 00:00 UTC of its day plus
@@ -42,25 +45,28 @@ def stream_daily_precipitation(raw_stream: DataFrame, store: TableStore, name: s
     ``max_late_days`` late (judged by its own arrival time) is dropped and
     counted in the side table ``<name>`` extra ``dropped`` (one row per
     micro-batch). Each micro-batch adds its partial sums to the stored ones, so
-    the totals do not depend on how readings were split into batches."""
+    the totals do not depend on how readings were split into batches; only the
+    year partitions a batch touches are rewritten."""
 
-    def merge(current, batch, batch_id):
+    def write_batch(batch, batch_id, version):
         partial, dropped = daily_partials(parse_observations(batch), since, max_late_days)
-        drops = dropped.select(F.lit(batch_id).cast("long").alias("batch_id"), "dropped")
-        previous_drops = store.read_extra(name, "dropped")
-        if previous_drops is not None:
-            drops = previous_drops.unionByName(drops)
-        if current is not None:
+        partial = partial.withColumn("year", F.year("date"))
+        years = partition_values(partial, "year")
+        if store.exists(name):
+            # Only the years this batch touches are read, combined and rewritten.
+            current = store.read(name, _STATE, partitions=years)
             partial = (
-                current.select("station_id", "date", "value_sum", "values", "readings")
-                .unionByName(partial)
-                .groupBy("station_id", "date")
+                current.unionByName(partial.select(*_STATE))
+                .groupBy("station_id", "date", "year")
                 .agg(F.sum("value_sum").alias("value_sum"), F.sum("values").alias("values"),
                      F.sum("readings").alias("readings"))
             )
-        return partial, {"dropped": drops}
+        version.write_partitions(partial.select(*_STATE), "year")
+        drops = dropped.select(F.lit(batch_id).cast("long").alias("batch_id"), "dropped")
+        previous_drops = store.read_extra(name, "dropped")
+        version.write_extra("dropped", drops if previous_drops is None else previous_drops.unionByName(drops))
 
-    return merge_into_store(raw_stream, store, name, merge, checkpoint, wait=wait)
+    return merge_into_store(raw_stream, store, name, write_batch, checkpoint, wait=wait)
 
 
 def daily_totals(state: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Exactly-once table updates from stream micro-batches.
 
 ``merge_into_store`` runs a stream with ``foreachBatch``: each micro-batch is
-merged with the current version of a stored table and written as the next
-version, committed together with the batch id. A batch whose id is already
-committed (replayed after a restart) is skipped, so every batch counts once.
+merged into a stored table and written as its next version, committed together
+with the batch id. A batch whose id is already committed (replayed after a
+restart) is skipped, so every batch counts once. The merge function writes the
+version's sets itself, so a partitioned table rewrites only the partitions a
+batch touches.
 """
 
 from __future__ import annotations
@@ -12,25 +14,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stationflow.sources.store import TableStore
+from stationflow.sources.store import TableStore, Version
 
-# merge(current table or None, batch rows, batch id) -> (new table, extra frames)
-Merge = Callable[[DataFrame | None, DataFrame, int], tuple[DataFrame, dict[str, DataFrame]]]
+# write_batch(batch rows, batch id, version being written) -> None
+WriteBatch = Callable[[DataFrame, int, Version], None]
 
 
-def merge_into_store(stream: DataFrame, store: TableStore, name: str, merge: Merge, checkpoint: str,
+def merge_into_store(stream: DataFrame, store: TableStore, name: str, write_batch: WriteBatch, checkpoint: str,
                      output_mode: str = "append", wait: bool = True):
     """Start ``stream`` with a sink that merges each micro-batch into table
     ``name``; processes all data available now and, with ``wait``, returns once
     it is done."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = store.meta(name).get("batch_id", -1)
-        if batch_id <= done:
+        if batch_id <= store.meta(name).get("batch_id", -1):
             return
-        current = store.read(name) if store.exists(name) else None
-        table, extra = merge(current, batch, batch_id)
-        store.write(table, name, meta={"batch_id": batch_id}, extra=extra)
+        version = store.begin(name)
+        write_batch(batch, batch_id, version)
+        version.commit({"batch_id": batch_id})
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -42,3 +43,8 @@ def merge_into_store(stream: DataFrame, store: TableStore, name: str, merge: Mer
     if wait:
         query.awaitTermination()
     return query
+
+
+def partition_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a partition column in a batch (a short list)."""
+    return [r[0] for r in df.select(column).distinct().collect()]
