@@ -65,15 +65,16 @@ def _years(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def _merge_readings(store: TableStore, name: str, key: str, incoming: DataFrame, version) -> tuple[DataFrame, list]:
+def _merge_readings(store: TableStore, name: str, key: str, incoming: DataFrame, version) -> list:
     """Merge ``incoming`` raw rows into the year partitions of the readings set
-    ``key`` they touch; returns the merged partitions and their years."""
+    ``key`` they touch; returns the years touched."""
     incoming = incoming.withColumn(_YEAR_PART, reading_year())
     years = _years(incoming, _YEAR_PART)
     current = store.read_extra(name, key, years) if key else (store.read(name, partitions=years) if store.exists(name) else None)
     both = incoming if current is None else current.select(*RAW_COLUMNS, _YEAR_PART).unionByName(incoming)
     merged = deduplicate_observations(both.drop(_YEAR_PART)).withColumn(_YEAR_PART, reading_year())
-    return version.write_partitions(merged, _YEAR_PART, key), years
+    version.write_partitions(merged, _YEAR_PART, key)
+    return years
 
 
 def upsert_observations(spark: SparkSession, raw: DataFrame, store: TableStore, name: str = "readings",
@@ -123,7 +124,8 @@ def refresh_monthly_aggregates(spark: SparkSession, raw: DataFrame, store: Table
         files = _file_list(spark, chunk)
         incoming = _rows_of(raw, chunk)
         version = store.begin(name)
-        merged, years = _merge_readings(store, name, "readings", incoming, version)
+        years = _merge_readings(store, name, "readings", incoming, version)
+        merged = version.read_written("readings")
         touched = parse_observations(incoming).select(*_MONTH_KEY).distinct()
         fresh = monthly_aggregates(_match_months(parse_observations(merged.select(*RAW_COLUMNS)), touched, "left_semi"))
         table = fresh.select(*columns)
