@@ -369,10 +369,12 @@ def monthly_aggregates_corrected(spark, data_dir, warehouse: str | None = None)
 
 
 def station_day_wide(spark, data_dir) -> DataFrame:
-    from stationflow.sources.observations import parse_observations
-
+    """Readings are hash-partitioned once by (station, date text): that layout
+    already clusters both the deduplication key (station, date, element) and the
+    per-day grouping, so the two aggregations share one shuffle."""
     ds = Dataset(spark, data_dir)
-    return A.station_day_wide(parse_observations(C.deduplicate_observations(ds.raw())))
+    by_day = ds.raw().repartition("station_id", "date")
+    return A.station_day_wide(C.deduplicate_observations(by_day))
 
 
 def station_element_inventory(spark, data_dir) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.parsing import parse_date_text, parse_int_text
 from stationflow.schema import PRCP, SNWD, TMAX, TMIN
 
 
@@ -118,20 +119,26 @@ def monthly_temperature_anomalies(monthly: DataFrame) -> DataFrame:
     ).withColumn("anomaly", F.col("avg_tmax") - F.col("baseline"))
 
 
-def station_day_wide(deduplicated_obs: DataFrame) -> DataFrame:
+def station_day_wide(deduplicated_raw: DataFrame) -> DataFrame:
     """One row per station and day with TMAX, TMIN (degC), PRCP (mm) and snow
-    depth (mm) side by side, from readings already reduced to one per station,
-    day and element. Sentinels are not cleaned."""
-    rows = deduplicated_obs.where(
-        F.col("date").isNotNull() & F.col("element").isin(TMAX, TMIN, PRCP, SNWD)
+    depth (mm) side by side, from raw readings already reduced to one per
+    station, date text and element. Days whose date text does not parse are
+    left out; sentinels are not cleaned.
+
+    Grouping is on the date text (one text per valid day), so a layout
+    partitioned by station and date text serves this aggregation without
+    another shuffle; the date is parsed once per output row.
+    """
+    rows = deduplicated_raw.where(
+        parse_date_text("date").isNotNull() & F.col("element").isin(TMAX, TMIN, PRCP, SNWD)
     )
 
     def of(el: str):
-        return F.max(F.when(F.col("element") == el, F.col("value")))
+        return F.max(F.when(F.col("element") == el, parse_int_text("value")))
 
     return rows.groupBy("station_id", "date").agg(
         (of(TMAX) / 10.0).alias("tmax_c"),
         (of(TMIN) / 10.0).alias("tmin_c"),
         (of(PRCP) / 10.0).alias("prcp_mm"),
         of(SNWD).cast("double").alias("snwd_mm"),
-    )
+    ).select("station_id", parse_date_text("date").alias("date"), "tmax_c", "tmin_c", "prcp_mm", "snwd_mm")

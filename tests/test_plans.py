@@ -83,3 +83,7 @@ READ_ONLY_JOBS = [
 def test_no_python_evaluation(spark, name):
     p = plan(getattr(jobs, name)(spark, sf_dir("sf0.001")))
     assert "EvalPython" not in p and "PythonUDF" not in p and "FlatMapGroupsInPandas" not in p
+
+
+def test_day_wide_layout_shuffles_once(spark):
+    assert tree(jobs.station_day_wide(spark, sf_dir("sf0.001"))).count("Exchange") == 1
