@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,27 +23,55 @@ SMALL_GROUP = 128
 SENT_IDS = 1_000_000
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1, modulo 2**64."""
+    with np.errstate(over="ignore"):
+        return np.cumprod(np.concatenate([[1], np.full(n - 1, base, dtype=np.uint64)]), dtype=np.uint64)
 
 
-def gram_set(text: bytes | None, n: int, hashes: dict[bytes, int]) -> np.ndarray:
+_BASE = 0x9E3779B97F4A7C15  # any odd number with an even spread of bits
+_CHUNK = 1 << 16
+_BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+#: A number for each byte, the same for A-Z and a-z.
+_VALUES = _powers(0xD6E8FEB86659FD93, 257)[1:][list(bytes(range(256)).lower())]
+
+
+@lru_cache(1)
+def _scales() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_BASE, 2 * _CHUNK), _powers(pow(_BASE, -1, 1 << 64), 2 * _CHUNK)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of all words, A-Z in lower case: each the sum of its bytes'
+    values times powers of a base, taken from running sums over the text."""
+    up, down = _scales()
+    found, start = [], 0
+    while start < len(text):
+        end = start + _CHUNK
+        if end < len(text):  # cut at white space, or within a word that is longer than a chunk
+            cut = re.compile(rb"[ \t-\r]").search(text, end, end + _CHUNK)
+            end = cut.start() if cut else end + _CHUNK
+        part = np.frombuffer(text[start:end], dtype=np.uint8)
+        edges = np.flatnonzero(np.diff(_BLANK[part], prepend=True, append=True))
+        sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_VALUES[part] * up[: len(part)])])
+        found.append((sums[edges[1::2]] - sums[edges[::2]]) * down[edges[::2]])
+        start = end
+    return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
+
+
+def gram_set(text: bytes | None, n: int) -> np.ndarray:
     """The sorted 63-bit hashes of a text's different n-grams of words, A-Z in
     lower case; of its whole sequence of words if it has fewer than ``n``."""
-    words = (text or b"").lower().split()
-    if not words:
+    words = word_hashes(text or b"")
+    if not len(words):
         return np.zeros(0, dtype=np.int64)
     n = min(n, len(words))
-    codes = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
     mixed = np.full(len(words) - n + 1, n, dtype=np.uint64)
     for i in range(n):
-        mixed = (mixed ^ codes[i : len(words) - n + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ words[i : len(words) - n + 1 + i]) * np.uint64(_BASE)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique((mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(1)).astype(np.int64)
+    mixed = np.sort((mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(1)).astype(np.int64)
+    return mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])]
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -66,9 +96,8 @@ def _set_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
     below = _counted_below(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
-            sets = [gram_set(text, n, hashes) for text in batch.column(1).cast(pa.binary()).to_pylist()]
+            sets = [gram_set(text, n) for text in batch.column(1).cast(pa.binary()).to_pylist()]
             columns = (
                 [len(s) for s in sets],
                 [int(np.searchsorted(s, below)) for s in sets],
@@ -88,11 +117,10 @@ def _gram_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
     below = _counted_below(percent)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
             found = []
             for text in batch.column(1).cast(pa.binary()).to_pylist():
-                own = gram_set(text, n, hashes)
+                own = gram_set(text, n)
                 found.append(own[: max(int(np.searchsorted(own, below)), prefix_length(len(own), percent))])
             kind = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "grams"])
@@ -208,10 +236,9 @@ def _links(docs: DataFrame, candidates: DataFrame, n: int, percent: int) -> Data
     texts = docs.join(_sent(dealt), "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).to_pylist()
-            grams = pa.array([gram_set(text, n, hashes).tobytes() for text in texts], pa.binary())
+            grams = pa.array([gram_set(text, n).tobytes() for text in texts], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), grams, *batch.columns[2:]], ["doc_id", "grams", *batch.schema.names[2:]]
             )

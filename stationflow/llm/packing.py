@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -14,38 +15,40 @@ from tokenizers import Tokenizer
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
+#: A full stop or comma that ends a word of letters; it is a piece of its own.
+_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \t-\r]|\Z)")
+
+
 class WordIds(dict):
     """Token ids of white-space-separated words, as little-endian unsigned 32-bit
-    numbers. Right for tokenizers that never join text across white space and
-    drop the white space itself. Forgets all words once it holds ``most``."""
+    numbers. Right for tokenizers that drop white space and case and never join
+    letters with anything else. Forgets all words once it holds ``most``."""
 
-    def __init__(self, content: bytes, most: int = 400_000):
+    def __init__(self, content: bytes, most: int = 500_000):
         self.tokenizer = Tokenizer.from_buffer(content)
         self.most = most
         self.letters: dict[str, str] = {}
 
-    def _plain(self, word: str) -> bytes:
-        """Latin letters only: one piece, so the model can be asked directly."""
-        letters = self.letters
-        for c in word:
-            if c not in letters:
-                letters[c] = self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
-        piece = "".join([letters[c] for c in word])
-        return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], dtype="<u4").tobytes()
-
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.most:
             self.clear()
         text = word.decode()
-        if text.isalpha() and max(text) < "\u0130":
-            low = text.lower()
-            ids = self._plain(text) if low == text else self[low.encode()]
-        elif text[-1] in ".," and text[:-1].isalpha() and max(text) < "\u0130":
-            ids = self[word[:-1]] + self[word[-1:]]
+        if text.isalpha() and max(text) < "\u0130":  # Latin letters are one piece: ask the model directly
+            text = text.lower()
+            for c in text:
+                if c not in self.letters:
+                    self.letters[c] = self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
+            ids = [t.id for t in self.tokenizer.model.tokenize("".join([self.letters[c] for c in text]))]
+        elif text[-1] in ".," and text[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        self[word] = ids
-        return ids
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+    def of(self, text: bytes) -> bytes:
+        """The ids of a whole text."""
+        return b"".join([self[word] for word in _STOP.sub(rb" \1", text.lower()).split()])
 
 
 @lru_cache(1)
@@ -133,7 +136,7 @@ def pack_documents(
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(content.value)
-        end = np.array([end_id], dtype="<u4").tobytes()
+        end = struct.pack("<I", end_id)
         sequence, rests, held = TaskContext.get().partitionId() << 32, [], 0
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
@@ -156,7 +159,7 @@ def pack_documents(
             id_type, full = texts.column(0).type, []
             # Bytes split at ASCII white space only, as the tokenizer's words may hold other kinds.
             for doc, text in zip(texts.column(0).to_pylist(), texts.column(1).cast(pa.binary()).to_pylist()):
-                ids = b"".join([words[w] for w in (text or b"").split()]) + end
+                ids = words.of(text or b"") + end
                 total, cut = len(ids) // 4, 0
                 for cut in range(window, total + 1, window):
                     full.append((doc, cut - window, window, ids[4 * (cut - window) : 4 * cut], total, sequence, 0))
