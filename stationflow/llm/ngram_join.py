@@ -25,8 +25,9 @@ SENT_IDS = 1_000_000
 
 def _powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n - 1, modulo 2**64."""
-    with np.errstate(over="ignore"):
-        return np.cumprod(np.concatenate([[1], np.full(n - 1, base, dtype=np.uint64)]), dtype=np.uint64)
+    factors = np.full(n, base, dtype=np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
 _BASE = 0x9E3779B97F4A7C15  # any odd number with an even spread of bits
