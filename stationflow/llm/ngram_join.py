@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -75,6 +75,15 @@ def gram_set(text: bytes | None, n: int) -> np.ndarray:
     return mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])]
 
 
+_RANGES = np.linspace(0, _TOP, 33)[1:-1]
+
+
+def spread_of(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams of a set fall into each of 32 equal ranges of hashes. Two sets
+    differ in at least as many n-grams as these numbers differ in sum."""
+    return np.diff(np.searchsorted(grams, _RANGES), prepend=0, append=len(grams)).astype(np.int32)
+
+
 def prefix_length(size: int, percent: int) -> int:
     """Two sets of at least ``percent`` similarity share one of their first so many
     n-grams in any common order."""
@@ -92,8 +101,8 @@ def _counted_below(percent: int) -> int:
 
 
 def _set_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: size of its set, how many of its n-grams are counted, and a
-    hash of the set."""
+    """Per document: size of its set, how many of its n-grams are counted, a hash of
+    the set, and how the set spreads."""
     below = _counted_below(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +114,15 @@ def _set_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 [xxhash.xxh64_intdigest(s.tobytes()) - _TOP for s in sets],
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns)],
-                ["doc_id", "n_shingles", "n_counted", "set"],
+                [
+                    batch.column(0),
+                    *(pa.array(c, pa.int64()) for c in columns),
+                    pa.array([spread_of(s).tobytes() for s in sets], pa.binary()),
+                ],
+                ["doc_id", "n_shingles", "n_counted", "set", "spread"],
             )
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, n_counted long, set long")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, n_counted long, set long, spread binary")
 
 
 def _gram_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -130,8 +143,8 @@ def _gram_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _prefixes(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Rare-first prefixes (``doc_id``, ``gram``) without the n-grams that only one
-    text has.
+    """Rare-first prefixes (``doc_id``, its array ``prefix``, size and spread) without
+    the n-grams that only one text has.
 
     Counted n-grams come first, the rarest foremost, then all others by hash. A
     text whose prefix is full of n-grams of its own has no partner and drops out
@@ -151,10 +164,11 @@ def _prefixes(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     length = size - F.ceil(size * percent / 100) + 1
     alone = F.col("n_counted") - F.size("rare")
     return (
-        lists.join(sets.select("doc_id", "n_shingles", "n_counted"), "doc_id")
+        lists.join(sets.drop("set"), "doc_id")
         .withColumn("take", F.greatest(F.lit(0), F.least(length - alone, F.size("rare"))).cast("int"))
         .withColumn("first", F.transform(F.slice("rare", F.lit(1), F.col("take")), lambda x: x["gram"]))
-        .select("doc_id", F.explode(F.concat("first", "others")).alias("gram"))
+        .select("doc_id", F.concat("first", "others").alias("prefix"), "n_shingles", "spread")
+        .where(F.size("prefix") > 0)
     )
 
 
@@ -191,8 +205,7 @@ def link_sets(sets: list[np.ndarray], percent: int, side: list[int] | None = Non
     rank = np.empty(len(kinds), dtype=np.int64)
     rank[np.lexsort((kinds, counts))] = np.arange(len(kinds))
     ranks = np.split(rank[at], np.cumsum([len(s) for s in sets])[:-1])
-    ranges = np.linspace(0, _TOP, 33)[1:-1]
-    spread = np.array([np.diff(np.searchsorted(s, ranges), prepend=0, append=len(s)) for s in sets])
+    spread = np.array([spread_of(s) for s in sets])
     sizes = np.array([len(s) for s in sets])
     groups, links = _Groups(len(sets)), []
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
@@ -208,7 +221,7 @@ def link_sets(sets: list[np.ndarray], percent: int, side: list[int] | None = Non
                     continue
                 total = size + int(sizes[j])
                 least = -(-percent * total // (100 + percent))
-                if 1 + min(size - place, int(sizes[j]) - other) - 1 < least:
+                if min(size - place, int(sizes[j]) - other) < least:
                     continue
                 if total - 2 * least < np.abs(spread[i] - spread[j]).sum():
                     continue
@@ -220,21 +233,84 @@ def link_sets(sets: list[np.ndarray], percent: int, side: list[int] | None = Non
     return links
 
 
-def _links(docs: DataFrame, candidates: DataFrame, n: int, percent: int) -> DataFrame:
-    """Verified links between the texts of ``candidates`` (``doc_id``, ``group``).
+def possible_links(
+    sizes: list[int], spreads: np.ndarray, prefixes: list[list[int]], percent: int, side: list[int] | None = None
+) -> list[tuple[int, int]]:
+    """Links that connect all sets which share an n-gram in their prefixes and whose
+    sizes and spreads allow ``percent`` similarity. With ``side``, only sets on
+    different sides are compared."""
+    groups, links = _Groups(len(sizes)), []
+    index: dict[int, list[int]] = defaultdict(list)
+    for i in sorted(range(len(sizes)), key=sizes.__getitem__):
+        met = {j for gram in prefixes[i] for j in index[gram]}
+        near = [
+            j for j in met
+            if 100 * sizes[j] >= percent * sizes[i] and not (side and side[i] == side[j]) and groups.of(i) != groups.of(j)
+        ]
+        if near:
+            total = sizes[i] + np.array([sizes[j] for j in near])
+            apart = np.abs(spreads[near] - spreads[i]).sum(axis=1)
+            for j in np.array(near)[total + 2 * (-percent * total // (100 + percent)) >= apart].tolist():
+                if groups.of(i) != groups.of(j):
+                    groups.join(i, j)
+                    links.append((i, j))
+        for gram in prefixes[i]:
+            index[gram].append(i)
+    return links
 
-    A small group is compared in one task. A large one is dealt into parts, about
-    as many as the root of its size, and every two parts meet in a task of their
-    own, so a task's rows grow with the root only.
-    """
+
+def _dealt(candidates: DataFrame) -> DataFrame:
+    """Deal large groups of ``candidates`` (``doc_id``, ``group``) into ``parts``, about as
+    many as the root of their size, and drop groups of one."""
     groups = candidates.groupBy("group").agg(F.count("*").alias("texts")).where("texts > 1")
     parts = F.when(F.col("texts") <= SMALL_GROUP, 1).otherwise(F.ceil(F.sqrt(F.col("texts") / 8))).cast("int")
-    dealt = keep(
+    return keep(
         candidates.join(keep(groups.select("group", parts.alias("parts"))), "group").withColumn(
             "part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
         )
     )
-    texts = docs.join(_sent(dealt), "doc_id")
+
+
+def _meet(dealt: DataFrame, link: Callable[[pa.Table, list[int] | None], list[tuple[int, int]]]) -> DataFrame:
+    """Bring every two parts of a group together in a task of their own, so a task's
+    rows grow only with the root of the group, and collect the links found there."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, part = table["doc_id"].to_pylist(), table["part"].to_pylist()
+        links = link(table, part if len(set(part)) > 1 else None)
+        columns = [ids[i] for i, _ in links], [ids[j] for _, j in links]
+        return pa.table({name: pa.array(c, pa.int64()) for name, c in zip("ab", columns)})
+
+    return (
+        dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .groupBy("group", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .applyInArrow(compare, "a long, b long")
+    )
+
+
+def _groups_of(links: DataFrame) -> DataFrame:
+    return connected_components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
+
+
+def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Groups of texts that may be similar (``doc_id``, ``group``).
+
+    Texts that share an n-gram in their prefixes hang together; within such a group
+    only those stay together whose sizes and spreads allow it.
+    """
+    entries = prefixes.select(F.col("doc_id").alias("a"), F.explode("prefix").alias("gram"))
+    hubs = keep(entries.groupBy("gram").agg(F.min("a").alias("b"), F.count("*").alias("texts")).where("texts > 1"))
+    met = _groups_of(entries.join(hubs, "gram").select("a", "b"))
+
+    def link(table: pa.Table, side: list[int] | None) -> list[tuple[int, int]]:
+        spreads = np.array([np.frombuffer(s, dtype=np.int32) for s in table["spread"].to_pylist()])
+        return possible_links(table["n_shingles"].to_pylist(), spreads, table["prefix"].to_pylist(), percent, side)
+
+    return _groups_of(_meet(_dealt(met).join(prefixes, "doc_id"), link))
+
+
+def _links(docs: DataFrame, candidates: DataFrame, n: int, percent: int) -> DataFrame:
+    """Verified links between the texts of ``candidates`` (``doc_id``, ``group``)."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,21 +320,11 @@ def _links(docs: DataFrame, candidates: DataFrame, n: int, percent: int) -> Data
                 [batch.column(0), grams, *batch.columns[2:]], ["doc_id", "grams", *batch.schema.names[2:]]
             )
 
-    spread = texts.select("doc_id", "text", "group", "parts", "part").mapInArrow(
-        sets, "doc_id long, grams binary, group long, parts int, part int"
-    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, part = table["doc_id"].to_pylist(), table["part"].to_pylist()
-        sets = [np.frombuffer(g, dtype=np.int64) for g in table["grams"].to_pylist()]
-        links = link_sets(sets, percent, part if len(set(part)) > 1 else None)
-        return pa.table(
-            {"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())}
-        )
+    def link(table: pa.Table, side: list[int] | None) -> list[tuple[int, int]]:
+        return link_sets([np.frombuffer(g, dtype=np.int64) for g in table["grams"].to_pylist()], percent, side)
 
-    return spread.groupBy(
-        "group", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
-    ).applyInArrow(compare, "a long, b long")
+    texts = docs.join(_sent(_dealt(candidates)), "doc_id").select("doc_id", "text", "group", "parts", "part")
+    return _meet(texts.mapInArrow(sets, "doc_id long, grams binary, group long, parts int, part int"), link)
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -271,7 +337,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     ``doc_id``, link with nothing.
 
     Documents with equal sets are one text from the start. Texts that share an
-    n-gram in their rare-first prefixes form candidate groups, within which
+    n-gram in their rare-first prefixes, and are close enough in size and in the
+    spread of their n-grams, form candidate groups, within which
     :func:`link_sets` finds the links.
 
     ``docs`` has an integer ``doc_id`` and ``text``. Returns ``doc_id``,
@@ -285,12 +352,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     copies = worded.join(texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_anti").select("doc_id")
     first = docs.where("doc_id is not null").join(_sent(keep(copies)), "doc_id", "left_anti")
     prefixes = keep(_prefixes(_gram_table(first, n, percent), sets, percent))
-    hubs = prefixes.groupBy("gram").agg(F.min("doc_id").alias("b"), F.count("*").alias("texts")).where("texts > 1")
-    meetings = prefixes.withColumnRenamed("doc_id", "a").join(keep(hubs.select("gram", "b")), "gram").select("a", "b")
-    candidates = connected_components(meetings).select(
-        F.col("id").alias("doc_id"), F.col("component").alias("group")
-    )
-    found = connected_components(_links(docs, candidates, n, percent))
+    found = connected_components(_links(docs, _candidates(prefixes, percent), n, percent))
     classes = keep(
         texts.join(found.withColumnRenamed("id", "text_id"), "text_id", "left").select(
             "set", F.coalesce("component", "text_id").alias("component_id")
