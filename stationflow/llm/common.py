@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def keep(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared folder, so later steps neither
-    repeat its work nor depend on the executors that did it."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    repeat its work nor depend on the executors that did it.
+
+    A written table is used and not ``checkpoint()``, as its size is then known to
+    the planner, which also needn't carry along what it had concluded about the
+    rows. In loops these conclusions pile up until planning takes most of the time.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/kept-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def lower_ascii(text: Column) -> Column:
