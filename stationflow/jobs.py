@@ -44,7 +44,10 @@ def load_observations(spark: SparkSession, data_dir: str, warehouse: str | None
     ds = Dataset(spark, data_dir, warehouse)
     store = ds.store("clean")
     typed = ds.observations()
-    store.write(typed.sortWithinPartitions("year", "station_id"), "observations", partition_by=("year",))
+    # Large years are split over tasks and small ones share a task, so the number of
+    # files follows the data and not tasks times years.
+    by_year = typed.hint("rebalance", "year").sortWithinPartitions("year", "station_id")
+    store.write(by_year, "observations", partition_by=("year",))
     return store.read("observations").select(*typed.columns)
 
 
@@ -53,7 +56,7 @@ def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_scope(spark: SparkSession, data_dir: str, prefix: str = "US", start_year: int = 1990, end_year: int = 2019) -> DataFrame:
-    return Q.filter_scope(Dataset(spark, data_dir).observations(), _scope(prefix, start_year, end_year))
+    return Q.filter_scope(Dataset(spark, data_dir).observations((start_year, end_year)), _scope(prefix, start_year, end_year))
 
 
 def valid_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,81 +136,81 @@ def build_custom_table(
 # -- scoped queries ------------------------------------------------------------------
 
 def overview_climate(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.overview_climate(Dataset(spark, data_dir).tables().yearly, _scope(prefix, start_year, end_year))
+    return Q.overview_climate(Dataset(spark, data_dir).tables((start_year, end_year)).yearly, _scope(prefix, start_year, end_year))
 
 
 def overview_event_count(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.overview_event_count(Dataset(spark, data_dir).tables().event_counts, _scope(prefix, start_year, end_year))
+    return Q.overview_event_count(Dataset(spark, data_dir).tables((start_year, end_year)).event_counts, _scope(prefix, start_year, end_year))
 
 
 def overview_coverage(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.overview_coverage(Dataset(spark, data_dir).tables().coverage, _scope(prefix, start_year, end_year))
+    return Q.overview_coverage(Dataset(spark, data_dir).tables((start_year, end_year)).coverage, _scope(prefix, start_year, end_year))
 
 
 def overview_record_days(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.overview_record_days(Dataset(spark, data_dir).tables().yearly_summary, _scope(prefix, start_year, end_year))
+    return Q.overview_record_days(Dataset(spark, data_dir).tables((start_year, end_year)).yearly_summary, _scope(prefix, start_year, end_year))
 
 
 def station_map(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
     ds = Dataset(spark, data_dir)
-    return Q.station_map(ds.tables().yearly, ds.stations(), _scope(prefix, start_year, end_year))
+    return Q.station_map(ds.tables((start_year, end_year)).yearly, ds.stations(), _scope(prefix, start_year, end_year))
 
 
 def trends_monthly(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.trends_monthly(Dataset(spark, data_dir).tables().monthly, _scope(prefix, start_year, end_year))
+    return Q.trends_monthly(Dataset(spark, data_dir).tables((start_year, end_year)).monthly, _scope(prefix, start_year, end_year))
 
 
 def trends_yearly(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.trends_yearly(Dataset(spark, data_dir).tables().yearly, _scope(prefix, start_year, end_year))
+    return Q.trends_yearly(Dataset(spark, data_dir).tables((start_year, end_year)).yearly, _scope(prefix, start_year, end_year))
 
 
 def monthly_climatology(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.monthly_climatology(Dataset(spark, data_dir).tables().monthly, _scope(prefix, start_year, end_year))
+    return Q.monthly_climatology(Dataset(spark, data_dir).tables((start_year, end_year)).monthly, _scope(prefix, start_year, end_year))
 
 
 def seasonal_summary(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    monthly = Dataset(spark, data_dir).tables().monthly
+    monthly = Dataset(spark, data_dir).tables((start_year, end_year)).monthly
     return Q.seasonal_summary(Q.monthly_climatology(monthly, _scope(prefix, start_year, end_year)))
 
 
 def stat_indicators(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.stat_indicators(Dataset(spark, data_dir).tables().monthly, _scope(prefix, start_year, end_year))
+    return Q.stat_indicators(Dataset(spark, data_dir).tables((start_year, end_year)).monthly, _scope(prefix, start_year, end_year))
 
 
 def statistics_histogram(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.statistics_histogram(Dataset(spark, data_dir).tables().distribution, _scope(prefix, start_year, end_year))
+    return Q.statistics_histogram(Dataset(spark, data_dir).tables((start_year, end_year)).distribution, _scope(prefix, start_year, end_year))
 
 
 def coverage_summary(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.coverage_summary(Dataset(spark, data_dir).tables().coverage, _scope(prefix, start_year, end_year))
+    return Q.coverage_summary(Dataset(spark, data_dir).tables((start_year, end_year)).coverage, _scope(prefix, start_year, end_year))
 
 
 def coverage_per_station(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.coverage_per_station(Dataset(spark, data_dir).tables().coverage, _scope(prefix, start_year, end_year))
+    return Q.coverage_per_station(Dataset(spark, data_dir).tables((start_year, end_year)).coverage, _scope(prefix, start_year, end_year))
 
 
 def coverage_per_year(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.coverage_per_year(Dataset(spark, data_dir).tables().coverage, _scope(prefix, start_year, end_year))
+    return Q.coverage_per_year(Dataset(spark, data_dir).tables((start_year, end_year)).coverage, _scope(prefix, start_year, end_year))
 
 
 def event_yearly_counts(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.event_yearly_counts(Dataset(spark, data_dir).tables().event_counts, _scope(prefix, start_year, end_year))
+    return Q.event_yearly_counts(Dataset(spark, data_dir).tables((start_year, end_year)).event_counts, _scope(prefix, start_year, end_year))
 
 
 def event_totals(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.event_totals(Dataset(spark, data_dir).tables().event_counts, _scope(prefix, start_year, end_year))
+    return Q.event_totals(Dataset(spark, data_dir).tables((start_year, end_year)).event_counts, _scope(prefix, start_year, end_year))
 
 
 def event_most_recent(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.event_most_recent(Dataset(spark, data_dir).tables().recent, _scope(prefix, start_year, end_year))
+    return Q.event_most_recent(Dataset(spark, data_dir).tables((start_year, end_year)).recent, _scope(prefix, start_year, end_year))
 
 
 def event_latest_in_range(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return Q.event_latest_in_range(Dataset(spark, data_dir).tables().events, _scope(prefix, start_year, end_year))
+    return Q.event_latest_in_range(Dataset(spark, data_dir).tables((start_year, end_year)).events, _scope(prefix, start_year, end_year))
 
 
 def compare_summary(spark, data_dir, prefix_a="US", prefix_b="CA", start_year=1990, end_year=2019) -> DataFrame:
-    t = Dataset(spark, data_dir).tables()
+    t = Dataset(spark, data_dir).tables((start_year, end_year))
     return Q.compare_summary(t.yearly, t.event_counts, prefix_a, prefix_b, start_year, end_year)
 
 
@@ -216,45 +219,48 @@ def compare_difference(spark, data_dir, prefix_a="US", prefix_b="CA", start_year
 
 
 def compare_series(spark, data_dir, prefix_a="US", prefix_b="CA", start_year=1990, end_year=2019) -> DataFrame:
-    t = Dataset(spark, data_dir).tables()
+    t = Dataset(spark, data_dir).tables((start_year, end_year))
     return Q.compare_series(t.monthly, t.yearly, prefix_a, prefix_b, start_year, end_year)
 
 
 # -- reports ---------------------------------------------------------------------------
 
 def overview_report(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return R.overview_report(Dataset(spark, data_dir).tables(), _scope(prefix, start_year, end_year))
+    return R.overview_report(Dataset(spark, data_dir).tables((start_year, end_year)), _scope(prefix, start_year, end_year))
 
 
 def map_report(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
     ds = Dataset(spark, data_dir)
-    return R.map_report(ds.tables(), ds.stations(), _scope(prefix, start_year, end_year))
+    return R.map_report(ds.tables((start_year, end_year)), ds.stations(), _scope(prefix, start_year, end_year))
 
 
 def trends_report(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return R.trends_report(Dataset(spark, data_dir).tables(), _scope(prefix, start_year, end_year))
+    return R.trends_report(Dataset(spark, data_dir).tables((start_year, end_year)), _scope(prefix, start_year, end_year))
 
 
 def seasons_report(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return R.seasons_report(Dataset(spark, data_dir).tables(), _scope(prefix, start_year, end_year))
+    return R.seasons_report(Dataset(spark, data_dir).tables((start_year, end_year)), _scope(prefix, start_year, end_year))
 
 
 def statistics_report(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return R.statistics_report(Dataset(spark, data_dir).tables(), _scope(prefix, start_year, end_year))
+    return R.statistics_report(Dataset(spark, data_dir).tables((start_year, end_year)), _scope(prefix, start_year, end_year))
 
 
-def coverage_report(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    """The one-row coverage report; the per-station rows are ``coverage_per_station``."""
-    report, _ = R.coverage_report(Dataset(spark, data_dir).tables(), _scope(prefix, start_year, end_year))
+def coverage_report(spark, data_dir, prefix="US", start_year=1990, end_year=2019, warehouse: str | None = None) -> DataFrame:
+    """The one-row coverage report. Its per-station rows are stored beside it, as the
+    table ``coverage_per_station`` of the warehouse's ``reports``."""
+    ds = Dataset(spark, data_dir, warehouse)
+    report, per_station = R.coverage_report(ds.tables((start_year, end_year)), _scope(prefix, start_year, end_year))
+    ds.store("reports").write(per_station, "coverage_per_station")
     return report
 
 
 def extreme_events_report(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return R.extreme_events_report(Dataset(spark, data_dir).tables(), _scope(prefix, start_year, end_year))
+    return R.extreme_events_report(Dataset(spark, data_dir).tables((start_year, end_year)), _scope(prefix, start_year, end_year))
 
 
 def comparison_report(spark, data_dir, prefix_a="US", prefix_b="CA", start_year=1990, end_year=2019) -> DataFrame:
-    return R.comparison_report(Dataset(spark, data_dir).tables(), prefix_a, prefix_b, start_year, end_year)
+    return R.comparison_report(Dataset(spark, data_dir).tables((start_year, end_year)), prefix_a, prefix_b, start_year, end_year)
 
 
 # -- bulk answers ---------------------------------------------------------------------

@@ -12,6 +12,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.operators import tables as T
 from stationflow.schema import TABLE_COLUMNS
@@ -38,11 +39,13 @@ class Tables:
     recent: DataFrame
 
     @classmethod
-    def derive(cls, obs: DataFrame) -> "Tables":
-        """All eight tables as lazy plans over typed readings."""
-        monthly = T.monthly_aggregates(obs)
-        events = T.extreme_events(obs)
-        return cls.from_bases(monthly, events)
+    def derive(cls, obs: DataFrame, every_year: DataFrame | None = None) -> "Tables":
+        """All eight tables as lazy plans over typed readings. Where ``obs`` holds only
+        some years, ``every_year`` gives the readings for the latest events."""
+        tables = cls.from_bases(T.monthly_aggregates(obs), T.extreme_events(obs))
+        if every_year is not None:
+            tables.recent = T.recent_extreme_events(T.extreme_events(every_year))
+        return tables
 
     @classmethod
     def from_bases(cls, monthly: DataFrame, events: DataFrame) -> "Tables":
@@ -87,8 +90,14 @@ class Dataset:
     def raw(self) -> DataFrame:
         return read_raw_observations(self.spark, self.path("observations"))
 
-    def observations(self) -> DataFrame:
-        return parse_observations(self.raw())
+    def observations(self, years: tuple[int, int] | None = None) -> DataFrame:
+        """Typed readings, of all years or of an inclusive range. The range is tested
+        on the date's text, so Parquet scans skip row groups of other years."""
+        raw = self.raw()
+        if years is not None:
+            start, end = (min(max(year, 0), 9999) for year in years)
+            raw = raw.where(F.col("date").between(f"{start:04d}0101", f"{end:04d}1231"))
+        return parse_observations(raw)
 
     def stations(self) -> DataFrame:
         return read_stations(self.spark, self.path("stations"))
@@ -99,8 +108,12 @@ class Dataset:
     def requests(self) -> DataFrame:
         return read_report_requests(self.spark, self.path("report_requests"))
 
-    def tables(self) -> Tables:
-        return Tables.derive(self.observations())
+    def tables(self, years: tuple[int, int] | None = None) -> Tables:
+        """The aggregate tables, of all years or of an inclusive range. The latest
+        events per station always cover every year."""
+        if years is None:
+            return Tables.derive(self.observations())
+        return Tables.derive(self.observations(years), every_year=self.observations())
 
     def warehouse(self) -> str:
         """Root for tables built from this dataset: the given warehouse, else a
