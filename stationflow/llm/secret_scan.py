@@ -178,7 +178,7 @@ def learn_secret_formats(docs: DataFrame, sample: int = 400) -> SecretFormats:
     All texts are searched by the fixed patterns; of what these find, up to
     ``sample`` different values of each kind, chosen by hash, teach one automaton
     per kind. As many other long words, and as many other long runs with digits or
-    signs, teach what is ordinary.
+    signs, teach what is ordinary, from 20 on.
     """
 
     @F.pandas_udf("array<struct<kind: int, value: string>>")
@@ -199,7 +199,8 @@ def learn_secret_formats(docs: DataFrame, sample: int = 400) -> SecretFormats:
     for row in values.withColumn("place", place).where(F.col("place") <= sample).collect():
         strings[row["kind"]].append(row["value"])
     formats = [Format.of(infer_automaton(sorted(found))) if found else None for found in strings]
-    return SecretFormats([f for f in formats[:3] if f], [f for f in formats[3:] if f])
+    usual = [f for f, found in zip(formats[3:], strings[3:]) if len(found) >= 20]
+    return SecretFormats([f for f in formats[:3] if f], usual)
 
 
 def scan_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
