@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,11 +24,11 @@ class LanguageModel:
     word's ends."""
 
     languages: tuple[str, ...]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, tuple[float, ...]]
+    grams: dict[str, tuple[float, ...]]
     longest: int
 
-    def word(self, word: str) -> np.ndarray:
+    def word(self, word: str) -> tuple[float, ...]:
         """Log frequencies of a word; of an unseen one, the mean over its longest
         known n-grams."""
         known = self.words.get(word)
@@ -37,17 +38,19 @@ class LanguageModel:
         for n in range(min(self.longest, len(marked)), 0, -1):
             found = [self.grams[g] for i in range(len(marked) - n + 1) if (g := marked[i : i + n]) in self.grams]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return tuple([sum(logs) / len(found) for logs in zip(*found)])
+        return (0.0,) * len(self.languages)
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    total = sum(counts.values()) + 0.5 * len(counts)
-    return {name: np.log((count + 0.5) / total) for name, count in counts.items()}
+def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, tuple[float, ...]]:
+    if not counts:
+        return {}
+    table = np.array(list(counts.values())) + 0.5
+    return dict(zip(counts, map(tuple, np.log(table / table.sum(axis=0)).tolist())))
 
 
 def learn_languages(
-    docs: DataFrame, sample_docs: int = 20_000, vocabulary: int = 50_000, longest: int = 4
+    docs: DataFrame, sample_docs: int = 5_000, vocabulary: int = 20_000, longest: int = 4
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of labelled documents.
 
@@ -89,26 +92,26 @@ class _Evidence(dict):
     over its runs of letters: log frequencies, probabilities, number of runs.
     Starts anew once it holds ``most`` words."""
 
-    def __init__(self, model: LanguageModel, most: int = 200_000):
+    def __init__(self, model: LanguageModel, most: int = 400_000):
         self.model, self.most = model, most
         self.table = np.zeros((most, 2 * len(model.languages) + 1))
 
     def __missing__(self, word: str) -> int:
-        n, row = len(self.model.languages), len(self)
-        values = self.table[row]
-        values[:] = 0
-        for run in LETTERS.findall(word.lower()):
-            if any(map(str.isalpha, run)):
+        row, sums = len(self), [0.0] * self.table.shape[1]
+        n = len(self.model.languages)
+        for run in LETTERS.findall(word) if n else ():
+            if run.isalpha() or any(map(str.isalpha, run)):
                 logs = self.model.word(run)
-                odds = np.exp(logs - logs.max()) if n else logs
-                values[:n] += logs
-                values[n : 2 * n] += odds / odds.sum() if n else odds
-                values[2 * n] += 1
+                top = max(logs)
+                odds = [math.exp(x - top) for x in logs]
+                total = sum(odds)
+                sums = [a + b for a, b in zip(sums, [*logs, *(x / total for x in odds), 1])]
+        self.table[row] = sums
         self[word] = row
         return row
 
     def of(self, text: str) -> np.ndarray:
-        total, words = 0, text.split()
+        total, words = 0, text.lower().split()
         for i in range(0, len(words), 50_000):
             if len(self) > self.most - 50_001:
                 self.clear()
