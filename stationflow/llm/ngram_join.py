@@ -18,6 +18,8 @@ from stationflow.llm.common import connected_components, keep
 _TOP = 1 << 63
 #: Texts of one group up to this number are compared in one task.
 SMALL_GROUP = 128
+#: About so many texts that share n-grams are compared in one task.
+LISTED = 2048
 #: Lists of ids up to this length (8 to 32 bytes each) are sent to all tasks;
 #: longer ones are joined by shuffle.
 SENT_IDS = 1_000_000
@@ -233,29 +235,22 @@ def link_sets(sets: list[np.ndarray], percent: int, side: list[int] | None = Non
     return links
 
 
-def possible_links(
-    sizes: list[int], spreads: np.ndarray, prefixes: list[list[int]], percent: int, side: list[int] | None = None
-) -> list[tuple[int, int]]:
-    """Links that connect all sets which share an n-gram in their prefixes and whose
-    sizes and spreads allow ``percent`` similarity. With ``side``, only sets on
-    different sides are compared."""
-    groups, links = _Groups(len(sizes)), []
-    index: dict[int, list[int]] = defaultdict(list)
-    for i in sorted(range(len(sizes)), key=sizes.__getitem__):
-        met = {j for gram in prefixes[i] for j in index[gram]}
-        near = [
-            j for j in met
-            if 100 * sizes[j] >= percent * sizes[i] and not (side and side[i] == side[j]) and groups.of(i) != groups.of(j)
-        ]
-        if near:
-            total = sizes[i] + np.array([sizes[j] for j in near])
-            apart = np.abs(spreads[near] - spreads[i]).sum(axis=1)
-            for j in np.array(near)[total + 2 * (-percent * total // (100 + percent)) >= apart].tolist():
-                if groups.of(i) != groups.of(j):
-                    groups.join(i, j)
-                    links.append((i, j))
-        for gram in prefixes[i]:
-            index[gram].append(i)
+def possible_links(sizes: np.ndarray, spreads: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Few links that connect all sets whose sizes and spreads allow ``percent``
+    similarity: from each set reached, only to those not reached before."""
+    links, rest = [], np.arange(len(sizes))
+    reached: list[int] = []
+    while len(rest):
+        if not reached:
+            reached, rest = [int(rest[0])], rest[1:]
+        i = reached.pop()
+        total = sizes[i] + sizes[rest]
+        most_apart = total + 2 * (-percent * total // (100 + percent))
+        near = np.abs(spreads[rest] - spreads[i]).sum(axis=1) <= most_apart
+        found = rest[near].tolist()
+        links += [(i, j) for j in found]
+        reached += found
+        rest = rest[~near]
     return links
 
 
@@ -295,18 +290,35 @@ def _groups_of(links: DataFrame) -> DataFrame:
 def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
     """Groups of texts that may be similar (``doc_id``, ``group``).
 
-    Texts that share an n-gram in their prefixes hang together; within such a group
-    only those stay together whose sizes and spreads allow it.
+    Texts meet at each n-gram that their prefixes share, so rows grow with the
+    lists of n-grams, not with all that hangs together through them. An n-gram of
+    very many texts is dealt into parts that meet two by two. Many short lists
+    share a task.
     """
-    entries = prefixes.select(F.col("doc_id").alias("a"), F.explode("prefix").alias("gram"))
-    hubs = keep(entries.groupBy("gram").agg(F.min("a").alias("b"), F.count("*").alias("texts")).where("texts > 1"))
-    met = _groups_of(entries.join(hubs, "gram").select("a", "b"))
-
-    def link(table: pa.Table, side: list[int] | None) -> list[tuple[int, int]]:
-        spreads = np.array([np.frombuffer(s, dtype=np.int32) for s in table["spread"].to_pylist()])
-        return possible_links(table["n_shingles"].to_pylist(), spreads, table["prefix"].to_pylist(), percent, side)
+    entries = prefixes.select("doc_id", "n_shingles", "spread", F.explode("prefix").alias("gram"))
+    lists = keep(entries.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1"))
+    tasks = 1 + (lists.agg(F.sum("texts")).first()[0] or 0) // LISTED
+    parts = F.ceil(F.least(F.col("texts") / LISTED, F.sqrt(F.col("texts") / 8))).cast("int")
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    dealt = (
+        entries.join(lists.select("gram", parts.alias("parts")), "gram")
+        .withColumn("part", part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("list", F.xxhash64("gram", F.least("part", "other"), F.greatest("part", "other")))
+        .select("doc_id", "n_shingles", "spread", "list", F.pmod("list", F.lit(tasks)).alias("task"))
+    )
 
-    return _groups_of(_meet(_dealt(met).join(prefixes, "doc_id"), link))
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("list").combine_chunks()
+        ids, lists, sizes = (table[c].to_numpy() for c in ("doc_id", "list", "n_shingles"))
+        spreads = np.frombuffer(b"".join(table["spread"].to_pylist()), dtype=np.int32).reshape(len(ids), -1)
+        links, edges = [], [0, *(np.flatnonzero(np.diff(lists)) + 1).tolist(), len(ids)]
+        for i, j in zip(edges, edges[1:]):
+            links += [(i + a, i + b) for a, b in possible_links(sizes[i:j], spreads[i:j], percent)]
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return _groups_of(dealt.groupBy("task").applyInArrow(compare, "a long, b long"))
 
 
 def _links(docs: DataFrame, candidates: DataFrame, n: int, percent: int) -> DataFrame:
