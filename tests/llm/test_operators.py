@@ -20,7 +20,7 @@ from stationflow.llm.html_text import extract_text, main_text, minimum_cut
 from stationflow.llm.language import identify_languages, learn_languages
 from stationflow.llm.line_dedup import drop_common_lines
 from stationflow.llm.mixing import mix_sources, source_targets, take_mix
-from stationflow.llm.ngram_join import keep_one_of_each, near_duplicates
+from stationflow.llm.ngram_join import keep_one_of_each, near_duplicates, possible_links
 from stationflow.llm.packing import best_fit, pack_documents
 from stationflow.llm.secret_scan import learn_secret_formats, scan_secrets
 from stationflow.llm.url_rules import judge_urls, rules_table
@@ -197,6 +197,34 @@ def test_near_duplicates(docs, none, rows, n, percent):
     assert near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_possible_links_connect_what_all_pairs_connect(percent):
+    random = np.random.default_rng(1)
+
+    def classes(pairs, number):
+        of = list(range(number))
+        for a, b in pairs:
+            low, high = sorted((of[a], of[b]))
+            of = [low if x == high else x for x in of]
+        return of
+
+    for number in range(1, 60):
+        spreads = random.integers(0, 4, (number, 32)).astype(np.int32)
+        half = number // 2
+        spreads[half:] = spreads[0] + (random.random((number - half, 32)) < 0.06)
+        sizes = spreads.sum(axis=1).astype(np.int64)
+        every = []
+        for i in range(number):
+            for j in range(i):
+                apart = int(np.abs(spreads[i] - spreads[j]).sum())
+                common = (int(sizes[i] + sizes[j]) - apart) // 2  # at most so many n-grams are in both
+                if 100 * common >= percent * (int(sizes[i] + sizes[j]) - common):
+                    every.append((i, j))
+        found = possible_links(sizes, spreads, percent)
+        assert classes(found, number) == classes(every, number)
+        assert len(found) < number
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><div class=cookie-notice>We use cookies.</div><nav><a href=/>Home</a></nav>
     <article><header><h1>Snow &amp; ice</h1></header><p>It snowed<b>!</b> All  night long, and the roads were closed until the next day.<br>Then it thawed.
