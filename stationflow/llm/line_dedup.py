@@ -71,14 +71,19 @@ def _keys(text: Column) -> Column:
     return F.transform(_lines(lower_ascii(text)), key)
 
 
-def drop_common_lines(docs: DataFrame, common_from: int = 10, batches: int = 4) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, common_from: int = 10, batches: int = 4, keep_first: bool = False
+) -> DataFrame:
     """Drop the lines that at least ``common_from`` documents share.
 
     Texts are split at \\n (a null text is one empty line). Two lines are the
     same if they are equal once white space at both ends is gone and A-Z is in
     lower case; empty lines are never dropped. A document counts once for a line
     that it repeats, and common lines go from every document, the first
-    included. Lines are told apart by 64-bit hashes: among n different lines,
+    included. With ``keep_first`` each stays in the document with the smallest
+    ``doc_id`` of those that hold it, so no text is lost with all its copies (rows
+    without an id come last; rows of equal id and length count as one document
+    here). Lines are told apart by 64-bit hashes: among n different lines,
     c of them common, about n * c / 2**64 others would be lost by chance.
 
     The documents are read once for the hashes of their lines, which are added
@@ -94,7 +99,7 @@ def drop_common_lines(docs: DataFrame, common_from: int = 10, batches: int = 4)
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     docs = docs.select(*names, F.xxhash64("doc_id", F.octet_length("text")).alias("_doc"))
     hashes = keep(
-        docs.select("_doc", F.array_distinct(F.array_compact(_keys(F.col("text")))).alias("lines")).where(
+        docs.select("_doc", "doc_id", F.array_distinct(F.array_compact(_keys(F.col("text")))).alias("lines")).where(
             F.size("lines") > 0
         )
     )
@@ -115,14 +120,27 @@ def drop_common_lines(docs: DataFrame, common_from: int = 10, batches: int = 4)
         .select("line", F.lit(True).alias("often"))
     )
     found = keep(
-        hashes.select("_doc", F.explode("lines").alias("line")).join(F.broadcast(often), "line", "left")
+        hashes.select("_doc", "doc_id", F.explode("lines").alias("line")).join(F.broadcast(often), "line", "left")
     )
-    drop = (
-        found.where("often").select("_doc", "line")
-        .union(found.where("often is null").join(common, "line", "left_semi").select("_doc", "line"))
-        .groupBy("_doc")
-        .agg(F.collect_set("line").alias("_drop"))
+    held = (
+        found.where("often").select("_doc", "doc_id", "line")
+        .union(found.where("often is null").join(common, "line", "left_semi").select("_doc", "doc_id", "line"))
     )
+    if keep_first:
+        held = keep(held)
+        first = held.groupBy("line").agg(F.coalesce(F.min_by("_doc", "doc_id"), F.min("_doc")).alias("_doc"))
+        drop = (
+            held.select("_doc", "line", F.lit(False).alias("first"))
+            .union(first.select("_doc", "line", F.lit(True)))
+            .groupBy("_doc")
+            .agg(
+                F.array_except(
+                    F.collect_set(F.when(~F.col("first"), F.col("line"))), F.collect_set(F.when(F.col("first"), F.col("line")))
+                ).alias("_drop")
+            )
+        )
+    else:
+        drop = held.groupBy("_doc").agg(F.collect_set("line").alias("_drop"))
 
     lines = _lines(F.col("text"))
     marked = F.transform(_keys(F.col("text")), lambda key: F.coalesce(F.array_contains("_drop", key), F.lit(False)))

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stationflow.llm.common import connected_components
 from stationflow.llm.html_text import extract_text, main_text, minimum_cut
 from stationflow.llm.language import identify_languages, learn_languages
@@ -256,6 +257,25 @@ def test_common_lines(docs, none, rows):
     assert drop_common_lines(none).count() == 0
 
 
+def test_first_document_keeps_common_lines(spark):
+    copied, shared = "One text\nof two lines", "of two lines\nand one more"
+    texts = [(9 - i, copied) for i in range(9)] + [(20, shared), (0, "own\n OF two lines"), (None, copied), (None, "no id")]
+    texts += [(None, "only without ids")] * 12
+    got = drop_common_lines(spark.createDataFrame(texts, "doc_id long, text string").repartition(3), keep_first=True)
+    left = Counter((r.doc_id, r.text, r.n_dropped) for r in got.collect())
+    want = Counter([(0, "own\n OF two lines", 0), (1, copied.split("\n")[0], 1), (20, "and one more", 1), (None, "no id", 0)])
+    want += Counter([(i, "", 2) for i in [*range(2, 10), None]]) + Counter([(None, "only without ids", 0)] * 12)
+    assert left == want
+
+
+def test_pipeline_keeps_one_of_many_copies(spark):
+    rng = random.Random(6)
+    text = "\n".join(" ".join(words(rng, 9)) for _ in range(5))
+    docs = spark.createDataFrame([(i, text, len(text)) for i in range(12)], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.without_near_duplicates(spark, corpus_pipeline.without_common_lines(spark, docs, ""), "")
+    assert [r.text for r in left.where("n_chars > 0").collect()] == [text]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r.component for r in connected_components(chain).collect()} == {0}
