@@ -44,23 +44,33 @@ ELEMENT_COSTS = {
     "article": 6.0, "main": 4.0, "nav": -12.0, "footer": -12.0, "aside": -12.0, "form": -12.0, "button": -12.0,
     "menu": -12.0, "dialog": -12.0, "header": -3.0,
 }
-#: The same for words in an element's class, id or role.
-BOILERPLATE_NAMES = re.compile(
-    r"\b(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|newsletter|subscribe|subscription|popup|"
+#: The same for an element's class names, id or role. A name counts if all of its words
+#: are listed: ``site-footer`` does, ``has-sidebar`` doesn't.
+_FURNITURE = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|newsletter|subscribe|subscription|popup|"
     r"modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|widget|footer|masthead|toolbar|comments?|disqus|respond|"
-    r"replies|related|recommended|share|sharing|social|login|signup|search|pagination|pager|copyright|legal|skip)\b"
+    r"replies|related|recommended|share|sharing|social|login|signup|search|pagination|pager|copyright|legal|skip)"
 )
+_PLACE = (
+    r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|post|posts|article|articles|entry|content|body|"
+    r"text|title|box|bar|block|container|wrapper|wrap|inner|outer|list|items?|section|area|region|links?|buttons?|"
+    r"icons?|panel|form|to|us|\d+)"
+)
+BOILERPLATE_NAME = re.compile(rf"(?:{_PLACE} )*{_FURNITURE}(?: (?:{_FURNITURE}|{_PLACE}))*")
 CONTENT_NAMES = re.compile(r"\b(article|content|post|entry|story|body|main|text)\b")
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+UNSEEN = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 
 
 @dataclass
 class Element:
+    """``unnamed`` is the cost without what boilerplate names add to it."""
+
     tag: str
     parent: "Element | None"
     depth: int
     cost: float
+    unnamed: float
 
 
 @dataclass
@@ -74,21 +84,34 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     cost = ELEMENT_COSTS.get(tag, 0.0)
     if tag == "header" and parent.cost > 0:
         cost = 0.0  # an article's own heading
+    named = 0.0
     if attributes:
-        names = re.sub(r"[_-]|(?<=[a-z])(?=[A-Z])", " ", " ".join(NAMES.findall(attributes))).lower()
-        if BOILERPLATE_NAMES.search(names):
-            cost -= 12.0
-        elif CONTENT_NAMES.search(names):
+        values: dict[str, str] = {}
+        for name, value in ATTRIBUTE.findall(attributes):
+            values.setdefault(name.lower(), value.strip("\"'"))
+        names = [
+            " ".join(re.sub(r"[_-]|(?<=[a-z])(?=[A-Z])", " ", name).lower().split())
+            for key in ("class", "id", "role")
+            for name in values.get(key, "").split()
+        ]
+        if tag not in ("html", "body") and any(map(BOILERPLATE_NAME.fullmatch, names)):
+            named = -12.0
+        elif CONTENT_NAMES.search(" ".join(names)):
             cost += 2.0
-        if HIDDEN.search(attributes):
+        if "hidden" in values or values.get("aria-hidden", "").lower() == "true" or UNSEEN.search(values.get("style", "")):
             cost -= 12.0
-    return Element(tag, parent, parent.depth + 1, max(-24.0, min(6.0, parent.cost + cost)))
+    total, unnamed = (max(-24.0, min(6.0, x)) for x in (parent.cost + cost + named, parent.unnamed + cost))
+    return Element(tag, parent, parent.depth + 1, total, unnamed)
 
 
 def text_blocks(html: str) -> list[Block]:
     """The page's texts between the borders of block elements, in page order, with
-    character references decoded and white space made single blanks."""
-    at, blocks = Element("html", None, 0, 0.0), []
+    character references decoded and white space made single blanks.
+
+    What surrounds the first article or main element is no boilerplate, whatever its
+    names say; later ones can be reader comments or teasers, where names count."""
+    at, blocks = Element("html", None, 0, 0.0, 0.0), []
+    topics = {"article", "main"}
     parts: list[str] = []
     linked, links, end = 0, 0, 0
 
@@ -121,6 +144,12 @@ def text_blocks(html: str) -> list[Block]:
             elif tag not in VOID:
                 while at.parent and tag in CLOSED_BY.get(at.tag, ()):
                     at = at.parent
+                if tag in topics:
+                    topics.remove(tag)
+                    around = at
+                    while around:
+                        around.cost = around.unnamed
+                        around = around.parent
                 at = _element(tag, m[4], at)
     if end < len(html):
         parts.append(html[end:])

@@ -234,6 +234,24 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p>", "<nav>a</nav>", "</div></p>")] == [""] * 5
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        '<div class="overflow-hidden">', '<div style="overflow:hidden">', '<div aria-hidden="false">', '<body class="has-sidebar">',
+        '<body class="sidebar">', '<div data-id="menu">', '<div class="social"><main><div id="widget">',
+    ],
+)
+def test_wrappers_keep_their_article(before):
+    text = "It snowed all night long, and the roads in the north were closed until the next day, when it thawed."
+    assert main_text(f"{before}<article><p>{text}</p></article>") == text
+
+
+@pytest.mark.parametrize("kind", ["hidden", "aria-hidden=true", 'style="color:red; display: none"', 'class="site-footer"', "id=comments"])
+def test_hidden_and_named_parts_go(kind):
+    text = "It snowed all night long, and the roads in the north were closed until the next day, when it thawed."
+    assert main_text(f"<article><p>{text}</p></article><div {kind}><p>{text}</p></div>") == text
+
+
 def test_minimum_cut_is_least():
     rng = random.Random(8)
     for _ in range(60):
