@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.llm.common import keep
+
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 
@@ -50,31 +52,37 @@ def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, tuple[float, ..
 
 
 def learn_languages(
-    docs: DataFrame, sample_docs: int = 5_000, vocabulary: int = 20_000, longest: int = 4
+    docs: DataFrame, sample_docs: int = 5_000, vocabulary: int = 12_500, longest: int = 4
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of labelled documents.
 
-    About ``sample_docs`` documents are taken, by hash of their text, and the
-    ``vocabulary`` most frequent words of these become the known words. Rows
-    without text or label teach nothing.
+    Of each language about ``sample_docs`` documents are taken, by hash of their
+    text, or all if there are fewer, and the ``vocabulary`` most frequent words of
+    each language in these become the known words; so a rare language is learned
+    as well as its documents allow, however many others there are. Rows without
+    text or label teach nothing.
     """
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel((), {}, {}, longest)
-    share = min(1.0, sample_docs / sum(sizes.values()))
-    counts = (
-        labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    limits = {name: min(1.0, sample_docs / size) * (1 << 40) for name, size in sizes.items()}
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang")]
+    counts = keep(
+        labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < limit)
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .groupBy("word")
         .pivot("lang", languages)
         .count()
         .na.fill(0)
+        .select("word", F.array(*[F.col(f"`{name}`") for name in languages]).alias("counts"))
     )
-    columns = [F.col(f"`{name}`") for name in languages]
-    top = counts.select("word", *columns).orderBy(-sum(columns), "word").limit(vocabulary).collect()
-    words = {row[0]: np.array(row[1:], dtype=float) for row in top}
+    words: dict[str, np.ndarray] = {}
+    for i in range(len(languages)):
+        own = F.col("counts")[i]
+        for row in counts.where(own > 0).orderBy(-own, "word").limit(vocabulary).collect():
+            words[row["word"]] = np.array(row["counts"], dtype=float)
     grams: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
     for word, count in words.items():
         marked = f"^{word}$"

@@ -176,6 +176,17 @@ def test_languages(spark, docs, none):
     assert {r.lang_pred for r in identify_languages(docs, learn_languages(none)).collect()} == {"und"}
 
 
+def test_rare_languages(spark):
+    rng = random.Random(9)
+    made = lambda letters: " ".join(words(rng, 30, letters))
+    known = [("big", made("abcdefgh")) for _ in range(3000)] + [("rare", made("stuvwxyz")) for _ in range(6)]
+    table = spark.createDataFrame(known, "lang string, text string")
+    model = learn_languages(table, sample_docs=100, vocabulary=100)
+    assert sum(any(c in "stuvwxyz" for c in word) for word in model.words) >= 100
+    new = spark.createDataFrame([(x, made(t)) for x, t in (("big", "abcdefgh"), ("rare", "stuvwxyz")) for _ in range(20)], "want string, text string")
+    assert all(r.lang_pred == r.want for r in identify_languages(new, model).collect())
+
+
 def grams(text: str | None, n: int) -> frozenset:
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     return frozenset(tuple(found[i : i + n]) for i in range(max(1, len(found) - n + 1))) if found else frozenset()
