@@ -153,18 +153,45 @@ class Format:
         return total
 
 
+def _even(symbols: str, share: float) -> dict[str, float]:
+    return {c: share / len(symbols) for c in symbols}
+
+
+def _ordinary() -> list[dict[str, float]]:
+    """Log frequencies of characters in plain numbers, in words (in lower and in upper
+    case, also joined by signs and numbers), and in rulers made of signs."""
+    # Per mille of a to z, about the mean of English, French, German and Spanish.
+    letters = dict(zip(
+        "abcdefghijklmnopqrstuvwxyz",
+        (85, 14, 31, 44, 150, 12, 18, 34, 71, 3, 5, 45, 27, 79, 58, 23, 5, 68, 71, 70, 37, 10, 11, 3, 10, 6),
+    ))
+    lower = {c: n / sum(letters.values()) for c, n in letters.items()}
+    upper = {c.upper(): p for c, p in lower.items()}
+    digits, signs = "0123456789", "+/_=-"
+    kinds = [{**_even(digits, 0.9), **_even(signs, 0.0998), **{c: p * 0.0001 for c, p in (lower | upper).items()}}]
+    for most, least in ((lower, upper), (upper, lower)):
+        words = {c: p * 0.87 for c, p in most.items()} | {c: p * 0.04 for c, p in least.items()}
+        kinds.append({**words, **_even(digits, 0.05), **_even(signs, 0.04)})
+    kinds.append({**_even(signs, 0.98), **_even(digits + "".join(lower | upper), 0.02)})
+    return [{c: math.log(p) for c, p in kind.items()} for kind in kinds]
+
+
+#: What a credential is told from. It is the same for all tables, as one that is learned
+#: from a table's long words would take frequent credentials among these for ordinary.
+ORDINARY = _ordinary()
+
+
 @dataclass(frozen=True)
 class SecretFormats:
     credentials: list[Format]
-    ordinary: list[Format]
     margin: float = 6.0
 
     def is_credential(self, string: str) -> bool:
         """Whether some credential format explains the string better than ordinary
-        long words and numbers do, by a factor of e**``margin``."""
+        words and numbers do, by a factor of e**``margin``."""
         if not self.credentials:
             return False
-        usual = max((f.log_likelihood(string) for f in self.ordinary), default=-math.log(66) * len(string))
+        usual = max(sum(map(kind.__getitem__, string)) for kind in ORDINARY)
         return max(f.log_likelihood(string) for f in self.credentials) - usual > self.margin
 
 
@@ -177,8 +204,7 @@ def learn_secret_formats(docs: DataFrame, sample: int = 400) -> SecretFormats:
 
     All texts are searched by the fixed patterns; of what these find, up to
     ``sample`` different values of each kind, chosen by hash, teach one automaton
-    per kind. As many other long words, and as many other long runs with digits or
-    signs, teach what is ordinary, from 20 on.
+    per kind.
     """
 
     @F.pandas_udf("array<struct<kind: int, value: string>>")
@@ -188,19 +214,15 @@ def learn_secret_formats(docs: DataFrame, sample: int = 400) -> SecretFormats:
             text = text or ""
             candidates = list(CANDIDATE.finditer(text))
             spans = base_spans(text, candidates)
-            values = {(kind, value) for _, kind, _, value in spans}
-            ordinary = {m[0] for m in _outside(candidates, spans)}
-            found.append([*values, *((4 if v.isalpha() else 3, v) for v in ordinary)])
+            found.append(list({(kind, value) for _, kind, _, value in spans}))
         return pd.Series(found)
 
     values = docs.select(F.explode(labelled("text")).alias("found")).select("found.*").distinct()
-    strings: list[list[str]] = [[] for _ in range(5)]
+    strings: list[list[str]] = [[] for _ in range(3)]
     place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
     for row in values.withColumn("place", place).where(F.col("place") <= sample).collect():
         strings[row["kind"]].append(row["value"])
-    formats = [Format.of(infer_automaton(sorted(found))) if found else None for found in strings]
-    usual = [f for f, found in zip(formats[3:], strings[3:]) if len(found) >= 20]
-    return SecretFormats([f for f in formats[:3] if f], usual)
+    return SecretFormats([Format.of(infer_automaton(sorted(found))) for found in strings if found])
 
 
 def scan_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:

@@ -151,6 +151,19 @@ def test_secrets(spark, docs, none):
     assert scan_secrets(none, learn_secret_formats(none)).count() == 0
 
 
+def test_many_bare_secrets(spark):
+    rng = random.Random(7)
+    made = lambda n: "".join(rng.choices("0123456789abcdef", k=n))  # made-up credentials
+    bare = [made(rng.randint(20, 30)) for _ in range(400)]
+    plain = ["".join(rng.choices("0123456789", k=16)) for _ in range(100)]
+    plain += ["internationalization", "wiki/Climate_change_in_2020", "2020-12-31/2021-01-31", "=" * 60, "CONSTANTINOPLE-ISTANBUL"]
+    texts = [f"token = {made(40)}" for _ in range(40)] + [f"see {x} here" for x in bare + plain]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: [tuple(s) for s in r.secrets] for r in scan_secrets(table, learn_secret_formats(table)).collect()}
+    assert [got[40 + i] for i in range(400)] == [[("format", 4, 4 + len(x))] for x in bare]
+    assert not any(got[i] for i in range(440, len(texts)))
+
+
 def test_mixing(spark, docs, none, rows):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 50), (None, 40), ("d", 0)], "source string, source_size long")
     # b and the empty source reach three times their size; 170 are left for the weights 1, 3 and 2.
