@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -41,25 +40,33 @@ _VALUES = _powers(0xD6E8FEB86659FD93, 257)[1:][list(bytes(range(256)).lower())]
 
 @lru_cache(1)
 def _scales() -> tuple[np.ndarray, np.ndarray]:
-    return _powers(_BASE, 2 * _CHUNK), _powers(pow(_BASE, -1, 1 << 64), 2 * _CHUNK)
+    return _powers(_BASE, _CHUNK), _powers(pow(_BASE, -1, 1 << 64), _CHUNK)
 
 
 def word_hashes(text: bytes) -> np.ndarray:
     """64-bit hashes of all words, A-Z in lower case: each the sum of its bytes'
-    values times powers of a base, taken from running sums over the text."""
+    values times powers of a base, taken from running sums over the text. A word
+    that a chunk ends in is carried on into the next, however long it is."""
     up, down = _scales()
-    found, start = [], 0
-    while start < len(text):
-        end = start + _CHUNK
-        if end < len(text):  # cut at white space, or within a word that is longer than a chunk
-            cut = re.compile(rb"[ \t-\r]").search(text, end, end + _CHUNK)
-            end = cut.start() if cut else end + _CHUNK
-        part = np.frombuffer(text[start:end], dtype=np.uint8)
+    found = []
+    carried, length = np.zeros(0, dtype=np.uint64), 0  # the unfinished word's hash and length so far
+    for start in range(0, len(text), _CHUNK):
+        part = np.frombuffer(text[start : start + _CHUNK], dtype=np.uint8)
         edges = np.flatnonzero(np.diff(_BLANK[part], prepend=True, append=True))
         sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_VALUES[part] * up[: len(part)])])
-        found.append((sums[edges[1::2]] - sums[edges[::2]]) * down[edges[::2]])
-        start = end
-    return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
+        hashes = (sums[edges[1::2]] - sums[edges[::2]]) * down[edges[::2]]
+        if length and _BLANK[part[0]]:
+            found.append(carried)
+            length = 0
+        elif length:
+            hashes[:1] = carried + hashes[:1] * np.uint64(pow(_BASE, length, 1 << 64))
+        if _BLANK[part[-1]]:
+            length = 0
+        else:
+            length = int(edges[-1] - edges[-2]) + (length if len(hashes) == 1 and edges[0] == 0 else 0)
+            carried, hashes = hashes[-1:], hashes[:-1]
+        found.append(hashes)
+    return np.concatenate([*found, carried[: min(1, length)]]) if found else np.zeros(0, dtype=np.uint64)
 
 
 def gram_set(text: bytes | None, n: int) -> np.ndarray:

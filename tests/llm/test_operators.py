@@ -19,9 +19,9 @@ import corpus_pipeline
 from stationflow.llm.common import connected_components
 from stationflow.llm.html_text import extract_text, main_text, minimum_cut
 from stationflow.llm.language import identify_languages, learn_languages
-from stationflow.llm.line_dedup import drop_common_lines
+from stationflow.llm.line_dedup import LineRuns, drop_common_lines
 from stationflow.llm.mixing import mix_sources, source_targets, take_mix
-from stationflow.llm.ngram_join import keep_one_of_each, near_duplicates, possible_links
+from stationflow.llm.ngram_join import keep_one_of_each, near_duplicates, possible_links, word_hashes
 from stationflow.llm.packing import best_fit, pack_documents
 from stationflow.llm.secret_scan import learn_secret_formats, scan_secrets
 from stationflow.llm.url_rules import judge_urls, rules_table
@@ -222,6 +222,16 @@ def test_near_duplicates(docs, none, rows, n, percent):
     assert near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("length", [65_535, 65_536, 65_537, 131_072, 400_000])
+def test_very_long_words_stay_whole(length):
+    word = bytes(random.Random(length).choices(b"abcdefghABC+/=", k=length))
+    assert len(word_hashes(word)) == 1
+    for blanks in (1, 2, 65_535, 65_536):
+        assert word_hashes(b" " * blanks + word).tolist() == word_hashes(word).tolist()
+        assert word_hashes(b"ab " + word + b" " * blanks + b"cd").tolist() == [int(word_hashes(w)[0]) for w in (b"ab", word, b"cd")]
+    assert word_hashes(word)[0] != word_hashes(word[:-1])[0]
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_possible_links_connect_what_all_pairs_connect(percent):
     random = np.random.default_rng(1)
