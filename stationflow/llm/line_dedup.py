@@ -111,14 +111,11 @@ def drop_common_lines(
     )
     for batch in range(batches):
         runs.add(counts.where(F.col("batch") == batch).select("line", "documents"))
-    common = runs.common().select("line")
+    common = keep(runs.common().select("line"))
 
     total = counts.agg(F.sum("documents")).first()[0] or 0
-    often = (
-        counts.groupBy("line").agg(F.sum("documents").alias("documents"))
-        .where((F.col("documents") >= common_from) & (F.col("documents") > total / 4096))
-        .select("line", F.lit(True).alias("often"))
-    )
+    frequent = counts.groupBy("line").agg(F.sum("documents").alias("documents")).where(F.col("documents") > total / 4096)
+    often = common.join(F.broadcast(frequent), "line", "left_semi").select("line", F.lit(True).alias("often"))
     found = keep(
         hashes.select("_doc", "doc_id", F.explode("lines").alias("line")).join(F.broadcast(often), "line", "left")
     )

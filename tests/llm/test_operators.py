@@ -309,6 +309,11 @@ def test_common_lines(docs, none, rows):
     assert drop_common_lines(none).count() == 0
 
 
+def test_dropped_lines_come_from_the_runs(spark, docs, monkeypatch):
+    monkeypatch.setattr(LineRuns, "common", lambda self: self.levels[-1][0].limit(0))
+    assert drop_common_lines(docs).where("n_dropped > 0").isEmpty()
+
+
 def test_first_document_keeps_common_lines(spark):
     copied, shared = "One text\nof two lines", "of two lines\nand one more"
     texts = [(9 - i, copied) for i in range(9)] + [(20, shared), (0, "own\n OF two lines"), (None, copied), (None, "no id")]
