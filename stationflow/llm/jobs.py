@@ -11,12 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.llm.divergence import audit_sources
 from stationflow.llm.html_text import extract_text
 from stationflow.llm.language import identify_languages, learn_languages
+from stationflow.llm.lexical_search import search_documents
 from stationflow.llm.line_dedup import drop_common_lines
 from stationflow.llm.mixing import mix_sources
 from stationflow.llm.ngram_join import near_duplicates
 from stationflow.llm.packing import pack_documents
+from stationflow.llm.pieces import encode_pieces
 from stationflow.llm.secret_scan import learn_secret_formats, scan_secrets
 from stationflow.llm.vector_links import similar_vectors
 from stationflow.llm.vector_search import top_matches
@@ -130,3 +133,26 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine similarity of at least 0.95."""
     return similar_vectors(_table(spark, sf_dir, "embeddings"), cosine=0.95)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    return search_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), k=20)
+
+
+def source_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the words of each language's sources differ."""
+    return audit_sources(_table(spark, sf_dir, "documents"), least_documents=30, k=50)
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of subword pieces of each document, with a SHA-256 of their ids and of
+    the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encode_pieces(_table(spark, sf_dir, "documents"), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(ids).alias("ids_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
+    )
