@@ -155,4 +155,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     rows.append((languages[best], float(min(1.0, found[n + best] / found[2 * n]))))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    return docs.select(*names, predict("text").alias("_language")).select(*names, "_language.*")
+    # Said to vary, it is evaluated once per text, whatever uses its columns or filters by them.
+    found = predict.asNondeterministic()("text").alias("_language")
+    return docs.select(*names, found).select(*names, "_language.*")
