@@ -24,8 +24,12 @@ from stationflow.llm.packing import pack_documents
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in some language get it as their ``lang``; those without any
-    letters go. The languages are learned from the labels in ``docs``."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    letters go. The languages are learned from the labels in ``docs``; where it has
+    none, nothing is known of any language, and all documents stay as they are."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    found = identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
