@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm.common import shared_folder
+from stationflow.llm.common import WORD, shared_folder
 from stationflow.llm.jobs import tokenizer_file
 from stationflow.llm.language import UNKNOWN, identify_languages, learn_languages
 from stationflow.llm.line_dedup import drop_common_lines
@@ -35,8 +35,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that ten or more documents share stay only in the first of them, so of
-    a text with many copies one stays whole."""
-    return drop_common_lines(docs, keep_first=True).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    a text with many copies one stays whole. Documents that lose all their words go."""
+    left = drop_common_lines(docs, keep_first=True).where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
