@@ -35,15 +35,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that ten or more documents share stay only in the first of them, so of
-    a text with many copies one stays whole. Documents that lose all their words go."""
-    left = drop_common_lines(docs, keep_first=True).where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    a text with many copies one stays whole."""
+    return drop_common_lines(docs, keep_first=True).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with at least 80 % of their five-word sequences in common, one
-    stays."""
-    return keep_one_of_each(docs, n=5, percent=80)
+    stays. Documents without words go; most are copies that have lost all their lines."""
+    return keep_one_of_each(docs.where(F.col("text").rlike(WORD)), n=5, percent=80)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
