@@ -19,16 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from stationflow.operators import analytics as A
 from stationflow.operators import approximate as X
 from stationflow.operators import cleaning as C
+from stationflow.operators import climate as CL
 from stationflow.operators import clustering as K
 from stationflow.operators import inventory as I
+from stationflow.operators import neighbours as N
+from stationflow.operators import network as W
 from stationflow.operators import profile as P
 from stationflow.operators import tables as T
 from stationflow.plans import batch as B
 from stationflow.plans import build as BL
+from stationflow.plans import figures as FG
 from stationflow.plans import queries as Q
 from stationflow.plans import reports as R
-from stationflow.plans.bundle import Dataset
+from stationflow.plans.bundle import Dataset, Tables
 from stationflow.schema import Scope
+from stationflow.sources.observations import parse_observations
 from stationflow.sources.requests import answered_scopes
 
 
@@ -263,6 +268,18 @@ def comparison_report(spark, data_dir, prefix_a="US", prefix_b="CA", start_year=
     return R.comparison_report(Dataset(spark, data_dir).tables((start_year, end_year)), prefix_a, prefix_b, start_year, end_year)
 
 
+def stored_scope_reports(spark, data_dir, prefix="US", start_year=1990, end_year=2019, prefix_b="CA",
+                         build: bool = True, warehouse: str | None = None) -> DataFrame:
+    """Every report of a scope from the stored tables, as one table of figures. With
+    ``build``, all eight tables are built and stored first; without, those that an
+    earlier run has stored answer, no reading is touched, and a table that is missing
+    raises ``FileNotFoundError``."""
+    ds = Dataset(spark, data_dir, warehouse)
+    if build:
+        BL.build_tables(spark, ds.observations(), ds.store())
+    return FG.scope_figures(Tables.stored(ds.store()), ds.stations(), _scope(prefix, start_year, end_year), prefix_b)
+
+
 # -- bulk answers ---------------------------------------------------------------------
 
 def batch_request_overviews(spark, data_dir) -> DataFrame:
@@ -367,8 +384,6 @@ def deduplicate_observations(spark, data_dir) -> DataFrame:
 
 
 def monthly_aggregates_corrected(spark, data_dir, warehouse: str | None = None) -> DataFrame:
-    from stationflow.sources.observations import parse_observations
-
     ds = Dataset(spark, data_dir, warehouse)
     corrected = T.monthly_aggregates(parse_observations(C.deduplicate_observations(ds.raw())))
     return BL.store_table(ds.store(), "monthly_aggregates_corrected", corrected, ("station_id", "year", "month"))
@@ -435,6 +450,60 @@ def station_climate_clusters(spark, data_dir, k: int = 4) -> DataFrame:
     return K.station_climate_clusters(Dataset(spark, data_dir).tables().monthly, k)
 
 
+def station_network_changes(spark, data_dir) -> DataFrame:
+    return W.station_network_changes(Dataset(spark, data_dir).observations())
+
+
+def operating_period_coverage(spark, data_dir, last_day: str = "2019-12-31") -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return W.operating_period_coverage(ds.observations(), ds.station_periods(), last_day)
+
+
+# -- climate from corrected readings ------------------------------------------------------
+
+def _corrected(ds: Dataset) -> DataFrame:
+    """Typed readings, the newest delivery of each station, day and element."""
+    return parse_observations(C.deduplicate_observations(ds.raw()))
+
+
+def climate_indices(spark, data_dir) -> DataFrame:
+    by_day = Dataset(spark, data_dir).raw().repartition("station_id", "date")
+    return CL.climate_indices(CL.valid_days(C.deduplicate_observations(by_day)))
+
+
+def drought_index(spark, data_dir, min_years: int = 20) -> DataFrame:
+    return CL.drought_index(C.valid_precipitation(_corrected(Dataset(spark, data_dir))), min_years)
+
+
+def rain_return_levels(spark, data_dir, return_years: Iterable[int] = (2, 5, 10, 25, 50, 100),
+                       min_days: int = 300, min_years: int = 10) -> DataFrame:
+    rain = C.valid_precipitation(_corrected(Dataset(spark, data_dir)))
+    return CL.rain_return_levels(rain, tuple(return_years), min_days, min_years)
+
+
+def precipitation_percentile_days(spark, data_dir) -> DataFrame:
+    return CL.precipitation_percentile_days(C.valid_precipitation(_corrected(Dataset(spark, data_dir))))
+
+
+def snow_season_lengths(spark, data_dir, threshold_mm: int = 10) -> DataFrame:
+    return CL.snow_season_lengths(station_day_wide(spark, data_dir), threshold_mm)
+
+
+def global_temperature_index(spark, data_dir, start_year: int = 1991, end_year: int = 2020) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return CL.global_temperature_index(C.valid_temperatures(_corrected(ds)), ds.stations(), (start_year, end_year))
+
+
+def fill_temperature_gaps(spark, data_dir, radius_km: float = 500.0) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return N.fill_temperature_gaps(C.valid_temperatures(_corrected(ds)), ds.stations(), radius_km)
+
+
+def station_series_breaks(spark, data_dir, radius_km: float = 500.0, min_months: int = 60) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return N.station_series_breaks(C.valid_temperatures(_corrected(ds)), ds.stations(), radius_km, min_months)
+
+
 # -- incremental merges and streams -------------------------------------------------------
 
 def upsert_observations(spark, data_dir, files_per_commit: int = 200, max_commits: int | None = None,

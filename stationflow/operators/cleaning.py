@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.parsing import date_text_is_bad, int_text_is_bad, parse_int_text
@@ -19,26 +19,32 @@ from stationflow.schema import (
 _TYPED = ("station_id", "date", "element", "value", "year", "month", "country_code")
 
 
+def temperature_is_valid(v: Column) -> Column:
+    """Whether a TMAX or TMIN value is neither missing nor the 9999 sentinel and lies
+    in [-90.0, 60.0] degC."""
+    return v.isNotNull() & (v != TEMP_SENTINEL) & v.between(TEMP_MIN_VALID, TEMP_MAX_VALID)
+
+
+def precipitation_is_valid(v: Column) -> Column:
+    """Whether a PRCP value is neither missing, 9999 nor negative."""
+    return v.isNotNull() & (v != TEMP_SENTINEL) & (v >= 0)
+
+
 def valid_temperatures(obs: DataFrame) -> DataFrame:
     """TMAX and TMIN readings (element matched exactly) with a non-null value that
     is not the 9999 sentinel and lies in [-90.0, 60.0] degC, with ``temp_c``.
     Quality flags are not consulted; repeated rows stay."""
     v = F.col("value")
-    return obs.where(
-        F.col("element").isin(TMAX, TMIN)
-        & v.isNotNull()
-        & (v != TEMP_SENTINEL)
-        & v.between(TEMP_MIN_VALID, TEMP_MAX_VALID)
-    ).select(*_TYPED, (v / 10.0).alias("temp_c"))
+    valid = F.col("element").isin(TMAX, TMIN) & temperature_is_valid(v)
+    return obs.where(valid).select(*_TYPED, (v / 10.0).alias("temp_c"))
 
 
 def valid_precipitation(obs: DataFrame) -> DataFrame:
     """PRCP readings with a non-null value that is not 9999 and not negative,
     with ``precip_mm``. There is no upper bound."""
     v = F.col("value")
-    return obs.where(
-        (F.col("element") == PRCP) & v.isNotNull() & (v != TEMP_SENTINEL) & (v >= 0)
-    ).select(*_TYPED, (v / 10.0).alias("precip_mm"))
+    valid = (F.col("element") == PRCP) & precipitation_is_valid(v)
+    return obs.where(valid).select(*_TYPED, (v / 10.0).alias("precip_mm"))
 
 
 # Quarantine rules in the order they are tested; the first that matches names

@@ -296,6 +296,13 @@ WHERE rn = 1"""
 
 _DEDUP_TYPED = OBS_CTE.replace("FROM observations", f"FROM ({DEDUPLICATE_OBSERVATIONS_SQL}) d")
 
+
+
+def with_corrected(sql: str) -> str:
+    """``sql`` over ``typed``: the newest delivery of each station, day and element."""
+    return f"WITH {_DEDUP_TYPED.strip()}\n{sql}"
+
+
 MONTHLY_AGGREGATES_CORRECTED_SQL = f"WITH {_DEDUP_TYPED.strip()},{MONTHLY_CTE}\nSELECT * FROM monthly"
 
 STATION_DAY_WIDE_SQL = f"""WITH {_DEDUP_TYPED.strip()}

@@ -105,6 +105,12 @@ class Dataset:
     def station_rows(self) -> DataFrame:
         return self.spark.read.parquet(self.path("stations"))
 
+    def station_periods(self) -> DataFrame:
+        """The register of the stations' operating periods."""
+        return self.spark.read.parquet(self.path("station_periods")).select(
+            "station_id", F.col("opened_on").cast("date").alias("opened_on"), F.col("closed_on").cast("date").alias("closed_on")
+        )
+
     def requests(self) -> DataFrame:
         return read_report_requests(self.spark, self.path("report_requests"))
 

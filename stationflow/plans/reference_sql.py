@@ -238,3 +238,41 @@ COUNTRY_YEAR_OVERVIEW_SQL = with_tables(
     LEFT JOIN (SELECT substr(station_id, 1, 2) AS country_code, year, avg(missing_percentage) AS missing_percentage
                FROM coverage WHERE year IS NOT NULL GROUP BY 1, 2) v USING (country_code, year)"""
 )
+
+
+def _figures(section: str, sql: str, keys: str, measures: str, date: str = "CAST(NULL AS DATE)") -> str:
+    item = "concat_ws('|', " + ", ".join(f'CAST("{k}" AS VARCHAR)' for k in keys.split()) + ")" if keys else "''"
+    pairs = ", ".join(f"""{{'measure': '{m}', 'value': CAST("{m}" AS DOUBLE)}}""" for m in measures.split())
+    return f"""SELECT '{section}' AS section, item, pair.measure AS measure, pair.value AS value, date
+    FROM (SELECT {item} AS item, {date} AS date, unnest([{pairs}]) AS pair FROM ({sql}) q) f"""
+
+
+_SERIES = "avg_tmin avg_tmax total_precip avg_snow_depth"
+
+STORED_SCOPE_REPORTS_SQL = "\nUNION ALL\n".join(
+    _figures(*section)
+    for section in (
+        ("overview_climate", OVERVIEW_CLIMATE_SQL, "", "avg_min_temp avg_max_temp avg_snow_depth total_precipitation"),
+        ("overview_event_count", OVERVIEW_EVENT_COUNT_SQL, "", "extreme_events_count"),
+        ("overview_coverage", OVERVIEW_COVERAGE_SQL, "", "missing_percentage coverage"),
+        ("overview_record_days", OVERVIEW_RECORD_DAYS_SQL, "event_type", "value", "date"),
+        ("station_map", STATION_MAP_SQL, "station_id", f"{_SERIES} latitude longitude elevation avg_temp"),
+        ("monthly_climatology", MONTHLY_CLIMATOLOGY_SQL, "month", f"{_SERIES} avg_temp"),
+        ("seasonal_summary", SEASONAL_SUMMARY_SQL, "season", "avg_temp temp_min temp_max total_precip avg_snow_depth"),
+        ("stat_indicators", STAT_INDICATORS_SQL, "",
+         " ".join(f"{m}_{short}" for short, _ in _STAT_COLUMNS for m in ("mean", "std", "skew", "min", "max"))),
+        ("statistics_histogram", STATISTICS_HISTOGRAM_SQL, "variable start", "end count"),
+        ("coverage_summary", COVERAGE_SUMMARY_SQL, "", "total_missing_days missing_percentage stations_count"),
+        ("coverage_per_station", COVERAGE_PER_STATION_SQL, "station_id",
+         "coverage_percentage missing_days start_year end_year"),
+        ("coverage_per_year", COVERAGE_PER_YEAR_SQL, "year", "missing_temp missing_precip missing_snow"),
+        ("event_yearly_counts", EVENT_YEARLY_COUNTS_SQL, "year",
+         "heatwave_count coldwave_count heavy_precip_count snowfall_count"),
+        ("event_totals", EVENT_TOTALS_SQL, "", "heatwave_total coldwave_total heavy_precip_total snowfall_total"),
+        ("event_most_recent", EVENT_MOST_RECENT_SQL, "event_type", "value", "date"),
+        ("compare_summary", COMPARE_SUMMARY_SQL, "side", "avg_temp min_temp max_temp total_precip extreme_events"),
+        ("compare_difference", COMPARE_DIFFERENCE_SQL, "", "avg_temp total_precip extreme_events"),
+        ("compare_series", COMPARE_SERIES_SQL, "side timestamp", "max_temp min_temp total_precip"),
+        ("trends_yearly", TRENDS_YEARLY_SQL, "timestamp", _SERIES),
+    )
+)

@@ -48,7 +48,7 @@ def scratch():
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in ("observations", "stations", "report_requests"):
+    for table in ("observations", "stations", "report_requests", "station_periods"):
         path = os.path.join(folder, f"{table}.parquet")
         if os.path.isdir(path):
             path = os.path.join(path, "*.parquet")

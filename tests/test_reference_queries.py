@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 
 from stationflow import jobs
+from stationflow.operators import climate_sql
 from stationflow.operators import reference_sql as operator_sql
 from stationflow.plans import reference_sql as query_sql
 from tests.conftest import assert_same_rows, duck, sf_dir
@@ -23,13 +24,13 @@ WRITES = {
     "load_observations", "monthly_aggregates", "yearly_aggregates", "station_year_coverage",
     "monthly_value_distribution", "extreme_events", "extreme_events_yearly_aggregates",
     "extreme_events_yearly_summary", "recent_extreme_events", "monthly_aggregates_corrected",
-    "quarantine_observations",
+    "quarantine_observations", "stored_scope_reports",
 }
 
 
 def _cases():
     out = []
-    for module in (operator_sql, query_sql):
+    for module in (operator_sql, climate_sql, query_sql):
         for const in sorted(dir(module)):
             if const.endswith("_SQL") and not const.startswith("_"):
                 name = const[:-4].lower()
