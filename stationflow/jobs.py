@@ -13,9 +13,13 @@ given) and return the stored table.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationflow.functions.scope import prefix_match
 from stationflow.operators import analytics as A
 from stationflow.operators import approximate as X
 from stationflow.operators import cleaning as C
@@ -33,8 +37,9 @@ from stationflow.plans import queries as Q
 from stationflow.plans import reports as R
 from stationflow.plans.bundle import Dataset, Tables
 from stationflow.schema import Scope
-from stationflow.sources.observations import parse_observations
+from stationflow.sources.observations import parse_observations, read_delivery_folder
 from stationflow.sources.requests import answered_scopes
+from stationflow.sources.store import TableStore
 
 
 def _scope(prefix: str, start_year: int, end_year: int) -> Scope:
@@ -43,17 +48,26 @@ def _scope(prefix: str, start_year: int, end_year: int) -> Scope:
 
 # -- sources ---------------------------------------------------------------------
 
+def _store_by_year(store: TableStore, name: str, typed: DataFrame) -> DataFrame:
+    """Write typed readings partitioned by year, for pruning, and return them from
+    storage. Large years are split over tasks and small ones share a task, so the
+    number of files follows the data and not tasks times years."""
+    by_year = typed.hint("rebalance", "year").sortWithinPartitions("year", "station_id")
+    store.write(by_year, name, partition_by=("year",))
+    return store.read(name).select(*typed.columns)
+
+
 def load_observations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Typed readings, stored as the ``observations`` table (partitioned by year
-    for pruning) and returned from storage."""
+    """Typed readings, stored as the ``observations`` table."""
     ds = Dataset(spark, data_dir, warehouse)
-    store = ds.store("clean")
-    typed = ds.observations()
-    # Large years are split over tasks and small ones share a task, so the number of
-    # files follows the data and not tasks times years.
-    by_year = typed.hint("rebalance", "year").sortWithinPartitions("year", "station_id")
-    store.write(by_year, "observations", partition_by=("year",))
-    return store.read("observations").select(*typed.columns)
+    return _store_by_year(ds.store("clean"), "observations", ds.observations())
+
+
+def load_delivery_folder(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Typed readings of a folder of delivered CSV files, stored as the
+    ``delivered_observations`` table, with the file each came from."""
+    typed = parse_observations(read_delivery_folder(spark, folder)).drop("loaded_at")
+    return _store_by_year(Dataset(spark, folder, warehouse).store("clean"), "delivered_observations", typed)
 
 
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,10 +242,19 @@ def compare_series(spark, data_dir, prefix_a="US", prefix_b="CA", start_year=199
     return Q.compare_series(t.monthly, t.yearly, prefix_a, prefix_b, start_year, end_year)
 
 
+def _tables_of(ds: Dataset, years: tuple[int, int], *prefixes: str) -> Tables:
+    """The tables of some stations and years, for reports that read several of them:
+    the monthly table and the events are computed once, from one scan each, and kept
+    for all others."""
+    obs = ds.observations(years).where(reduce(or_, [prefix_match(p) for p in prefixes]))
+    return Tables.from_bases(T.monthly_aggregates(obs).checkpoint(), T.extreme_events(obs).checkpoint())
+
+
 # -- reports ---------------------------------------------------------------------------
 
 def overview_report(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
-    return R.overview_report(Dataset(spark, data_dir).tables((start_year, end_year)), _scope(prefix, start_year, end_year))
+    tables = _tables_of(Dataset(spark, data_dir), (start_year, end_year), prefix)
+    return R.overview_report(tables, _scope(prefix, start_year, end_year))
 
 
 def map_report(spark, data_dir, prefix="US", start_year=1990, end_year=2019) -> DataFrame:
@@ -265,7 +288,8 @@ def extreme_events_report(spark, data_dir, prefix="US", start_year=1990, end_yea
 
 
 def comparison_report(spark, data_dir, prefix_a="US", prefix_b="CA", start_year=1990, end_year=2019) -> DataFrame:
-    return R.comparison_report(Dataset(spark, data_dir).tables((start_year, end_year)), prefix_a, prefix_b, start_year, end_year)
+    tables = _tables_of(Dataset(spark, data_dir), (start_year, end_year), prefix_a, prefix_b)
+    return R.comparison_report(tables, prefix_a, prefix_b, start_year, end_year)
 
 
 def stored_scope_reports(spark, data_dir, prefix="US", start_year=1990, end_year=2019, prefix_b="CA",
@@ -350,7 +374,8 @@ def profile_last_years(spark, data_dir, n: int = 10) -> DataFrame:
 
 
 def profile_recent_quality(spark, data_dir, since: int = 2015, n: int = 20) -> DataFrame:
-    return P.profile_recent_quality(_base(spark, data_dir), since, n)
+    recent = Dataset(spark, data_dir).observations((since, 9999))
+    return P.profile_recent_quality(P.profile_base(recent), since, n)
 
 
 def quality_profile(spark, data_dir, since: int = 2015, warehouse: str | None = None) -> DataFrame:
@@ -368,15 +393,15 @@ def quality_profile(spark, data_dir, since: int = 2015, warehouse: str | None =
 # -- cleaning and inventories -------------------------------------------------------------
 
 def quarantine_observations(spark, data_dir, warehouse: str | None = None) -> DataFrame:
-    """Writes the valid rows to the ``clean_observations`` table and the rule
-    breakers, with their reason, to ``quarantined_observations``; returns the
-    latter."""
+    """Judges all rows in one pass and stores them as the table ``judged_observations``,
+    the valid ones and the rule breakers in folders of their own, so either is read
+    without the other and both are committed together. Returns the rule breakers with
+    their reason."""
     ds = Dataset(spark, data_dir, warehouse)
     store = ds.store("clean")
-    raw = ds.raw()
-    store.write(C.clean_rows(raw), "clean_observations")
-    store.write(C.quarantined_rows(raw), "quarantined_observations")
-    return store.read("quarantined_observations")
+    judged = C.quarantine_reason(ds.raw())
+    store.write(judged.withColumn("valid", F.col("reason").isNull()), "judged_observations", partition_by=("valid",))
+    return store.read("judged_observations").where(~F.col("valid")).select(*judged.columns)
 
 
 def deduplicate_observations(spark, data_dir) -> DataFrame:
@@ -506,7 +531,7 @@ def station_series_breaks(spark, data_dir, radius_km: float = 500.0, min_months:
 
 # -- incremental merges and streams -------------------------------------------------------
 
-def upsert_observations(spark, data_dir, files_per_commit: int = 200, max_commits: int | None = None,
+def upsert_observations(spark, data_dir, files_per_commit: int | None = None, max_commits: int | None = None,
                         warehouse: str | None = None) -> DataFrame:
     from stationflow.streaming.incremental import upsert_observations as upsert
 
@@ -514,7 +539,7 @@ def upsert_observations(spark, data_dir, files_per_commit: int = 200, max_commit
     return upsert(spark, ds.raw(), ds.store("incremental"), "readings", files_per_commit, max_commits)
 
 
-def refresh_monthly_aggregates(spark, data_dir, files_per_commit: int = 200, max_commits: int | None = None,
+def refresh_monthly_aggregates(spark, data_dir, files_per_commit: int | None = None, max_commits: int | None = None,
                                warehouse: str | None = None) -> DataFrame:
     from stationflow.streaming.incremental import refresh_monthly_aggregates as refresh
 
@@ -522,6 +547,18 @@ def refresh_monthly_aggregates(spark, data_dir, files_per_commit: int = 200, max
     return refresh(spark, ds.raw(), ds.store("incremental"), "monthly_aggregates_corrected", files_per_commit, max_commits)
 
 
+def scheduled_update(spark, data_dir, max_files: int | None = None, warehouse: str | None = None) -> DataFrame:
+    """Apply all delivered files that earlier runs haven't, update the eight tables that
+    are built from the clean readings, and return what each file did."""
+    from stationflow.streaming.update import apply_deliveries
+
+    ds = Dataset(spark, data_dir, warehouse)
+    readings = ds.store("scheduled/readings")
+    report = apply_deliveries(spark, ds.raw(), readings, "readings", max_files)
+    BL.update_tables(readings, "readings", ds.store("scheduled/tables"))
+    return report
+
+
 def _stream_root(ds: Dataset, name: str) -> str:
     return f"{ds.warehouse()}/streams/{name}"
 
@@ -539,7 +576,6 @@ def stream_extreme_events(spark, data_dir, max_files_per_trigger: int | None = N
 
 def stream_recent_extreme_events(spark, data_dir, max_files_per_trigger: int | None = None,
                                  warehouse: str | None = None) -> DataFrame:
-    from stationflow.sources.store import TableStore
     from stationflow.streaming.events import stream_recent_extreme_events as run
     from stationflow.streaming.sources import observation_stream
 
@@ -552,7 +588,6 @@ def stream_recent_extreme_events(spark, data_dir, max_files_per_trigger: int | N
 
 def stream_daily_precipitation(spark, data_dir, max_files_per_trigger: int | None = None,
                                warehouse: str | None = None) -> DataFrame:
-    from stationflow.sources.store import TableStore
     from stationflow.streaming.precipitation import daily_totals
     from stationflow.streaming.precipitation import stream_daily_precipitation as run
     from stationflow.streaming.sources import observation_stream
@@ -566,7 +601,6 @@ def stream_daily_precipitation(spark, data_dir, max_files_per_trigger: int | Non
 
 def stream_ingest_monitor(spark, data_dir, max_files_per_trigger: int | None = None,
                           warehouse: str | None = None) -> DataFrame:
-    from stationflow.sources.store import TableStore
     from stationflow.streaming.monitor import ingest_report
     from stationflow.streaming.monitor import stream_ingest_monitor as run
     from stationflow.streaming.sources import observation_stream

@@ -76,16 +76,6 @@ def quarantine_reason(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, reason.alias("reason"))
 
 
-def quarantined_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows that break a rule, each labelled with the first rule it breaks."""
-    return quarantine_reason(raw).where(F.col("reason").isNotNull())
-
-
-def clean_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows that break no rule, raw columns only."""
-    return quarantine_reason(raw).where(F.col("reason").isNull()).select(*RAW_COLUMNS)
-
-
 # Order that decides which delivery of a (station, day, element) wins: the latest
 # arrival, then the greatest of these texts, null lowest.
 DELIVERY_ORDER = ("loaded_at", "source_file", "value", "qflag", "mflag", "sflag", "obs_time")

@@ -40,6 +40,9 @@ def station_climate_clusters(monthly: DataFrame, k: int = 4, seed: int = 7) -> D
     # lineage is cut with a reliable checkpoint in the shared folder.
     feats = station_climate_features(monthly).checkpoint()
     cols = [c for c in feats.columns if c != "station_id"]
+    if feats.isEmpty():
+        types = "station_id string, cluster int, mean_temp double, annual_precip double, months_observed int"
+        return feats.sparkSession.createDataFrame([], types)
     means = feats.agg(*[F.avg(c).alias(c) for c in cols]).first()
     filled = feats.select(
         "station_id",

@@ -14,9 +14,11 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from stationflow.operators import tables as T
-from stationflow.schema import TABLE_COLUMNS, TABLE_NAMES
+from stationflow.schema import RAW_COLUMNS, TABLE_COLUMNS, TABLE_NAMES
+from stationflow.sources.observations import parse_observations
 from stationflow.sources.store import TableStore
 
 _BASES = ("monthly_aggregates", "extreme_events")
@@ -40,10 +42,10 @@ _CLUSTER = {
 
 def clustered(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Range-partition by the leading keys and sort within partitions, so each
-    output file holds a contiguous key range. Station and year together split
-    even one station with a very long record across partitions."""
+    output file holds a contiguous key range. Up to three keys together split even
+    one station, or country, with a very long record across partitions."""
     keys = list(keys)
-    return df.repartitionByRange(*keys[:2]).sortWithinPartitions(*keys)
+    return df.repartitionByRange(*keys[:3]).sortWithinPartitions(*keys[:3])
 
 
 def store_table(store: TableStore, name: str, df: DataFrame, keys: Iterable[str] | None = None, meta: dict | None = None) -> DataFrame:
@@ -99,6 +101,36 @@ def build_tables(spark: SparkSession, obs: DataFrame, store: TableStore, names:
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def update_tables(readings: TableStore, name: str, store: TableStore) -> None:
+    """Bring all eight tables in ``store`` up to date with the stored readings ``name``,
+    which are partitioned by year, as ``year_part``.
+
+    Every table notes which version of each year's readings it was built from, so only
+    the years that differ are computed again, after a stop too. The latest events of
+    each station are taken from the stored events of all years.
+    """
+    source = readings.partitions(name)
+    for table in TABLE_NAMES:
+        built = store.meta(table).get("source", {})
+        years = [int(part.partition("=")[2]) for part, version in source.items() if built.get(part) != version]
+        if store.exists(table) and not years:
+            continue
+        version = store.begin(table)
+        if table == "recent_extreme_events":
+            version.write_data(T.recent_extreme_events(store.read("extreme_events", TABLE_COLUMNS["extreme_events"])))
+        else:
+            if table in _BASES:
+                obs = parse_observations(readings.read(name, RAW_COLUMNS, years))
+                rows = T.monthly_aggregates(obs) if table == "monthly_aggregates" else T.extreme_events(obs)
+            else:
+                base, derive = _DERIVED[table]
+                rows = derive(store.read(base, TABLE_COLUMNS[base], years))
+            if "year" not in rows.columns:
+                rows = rows.withColumn("year", F.year("date"))
+            version.write_partitions(rows, "year", replaced=years)
+        version.commit({"source": source})
+
+
 def build_custom_table(
     store: TableStore, obs: DataFrame, name: str, aggregation: Callable[[DataFrame], DataFrame], keys: Iterable[str] | None = None
 ) -> DataFrame:
@@ -109,7 +141,9 @@ def build_custom_table(
         raise ValueError("table name must not be empty")
     result = obs.transform(aggregation)
     if keys is None:
-        keys = [c for c in ("station_id", "year") if c in result.columns] or result.columns[:1]
+        # Several columns, so that the rows of one country or element can be split too.
+        plain = [f.name for f in result.schema.fields if isinstance(f.dataType, AtomicType)]
+        keys = [c for c in ("station_id", "year") if c in result.columns] + [c for c in plain if c not in ("station_id", "year")]
     return store_table(store, name, result, keys)
 
 

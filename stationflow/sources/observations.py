@@ -37,6 +37,36 @@ def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of the headerless CSV files anywhere below ``folder``, as raw readings.
+
+    Fields are taken by position. Quoted ones may hold commas, doubled quotes and line
+    breaks; every text stays as it is, and an empty field, quoted or not, is null.
+    ``source_file`` is the file's path below the folder. A delivered file may itself be
+    a folder of parts, as Spark and others write them (``by_year/1999.csv/part-0.csv``
+    is of ``by_year/1999.csv``). ``loaded_at`` is when the file was last changed. A
+    folder without files gives no rows.
+
+    As a line break may lie within a field, a file or part is read by one task.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    rows = (
+        spark.read.schema(RAW_CSV_SCHEMA)
+        .options(header=False, multiLine=True, lineSep="\n", quote='"', escape='"', maxCharsPerColumn=-1,
+                 recursiveFileLookup=True, pathGlobFilter="*.csv", mode="PERMISSIVE")
+        .csv(folder)
+    )
+    # The file's path is encoded as in a URL, where a plus sign would stand for a blank.
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substring_index(file, f"{root.rstrip('/')}/", -1)
+    return rows.select(
+        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_CSV_SCHEMA.fieldNames()],
+        F.regexp_extract(below, r"^(.*?\.csv)(/|$)", 1).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+    )
+
+
 def parse_observations(raw: DataFrame) -> DataFrame:
     """Typed readings: ``value`` as int, ``date`` as date, plus ``year``, ``month``
     and ``country_code``. Drops no rows; bad text becomes null. Station, element

@@ -1,12 +1,13 @@
 """Merging delivered files into stored tables, file by file in arrival order.
 
 Files (``source_file``) are applied in order of their earliest ``loaded_at``,
-in commits of up to ``files_per_commit`` files. Each commit writes the next
-version of the target table together with the cumulative list of applied files,
-so a stopped run resumes at the first unapplied file and a file already applied
-is never applied again. Because the newest delivery of a reading wins whatever
-the order files are merged in, a commit of several files equals applying them
-one by one.
+all that are pending in one commit, or in commits of ``files_per_commit`` files.
+Each commit writes the next version of the target table together with the
+cumulative list of applied files, so a stopped run resumes at the first unapplied
+file and a file already applied is never applied again. Because the newest
+delivery of a reading wins whatever the order files are merged in, a commit of
+several files equals applying them one by one. A first load of many files is
+therefore one pass over them, and a day's delivery is one small commit.
 
 The stored tables are partitioned by year (the year of the reading's date;
 invalid dates form the null partition). A commit reads and rewrites only the
@@ -41,10 +42,20 @@ def pending_files(raw: DataFrame, applied: DataFrame | None) -> list[str]:
     return [r.source_file for r in ordered.toLocalIterator()]
 
 
-def _chunks(items: list[str], size: int) -> list[list[str]]:
+def _chunks(items: list[str], size: int | None, exists: bool) -> list[list[str]]:
+    """The files of each commit. Without any files, a table that doesn't exist yet
+    still gets one, so it can be read."""
+    if not items:
+        return [] if exists else [[]]
+    size = size or len(items)
     return [items[i:i + size] for i in range(0, len(items), size)]
 
 
+def _with_files(applied: DataFrame | None, files: DataFrame) -> DataFrame:
+    """The list of applied files: one name per file, so one part holds it."""
+    return (files if applied is None else applied.unionByName(files)).coalesce(1)
+
+
 def _file_list(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], "source_file string")
 
@@ -78,19 +89,19 @@ def _merge_readings(store: TableStore, name: str, key: str, incoming: DataFrame,
 
 
 def upsert_observations(spark: SparkSession, raw: DataFrame, store: TableStore, name: str = "readings",
-                        files_per_commit: int = 200, max_commits: int | None = None) -> DataFrame:
+                        files_per_commit: int | None = None, max_commits: int | None = None) -> DataFrame:
     """Merge delivered files into the clean readings table ``name``, keyed by
     (station_id, date, element) as text, the newest delivery winning. Returns
     the stored table. ``max_commits`` stops early (to resume later)."""
     applied = store.read_extra(name, "applied")
     todo = pending_files(raw, applied)
-    for i, chunk in enumerate(_chunks(todo, files_per_commit)):
+    for i, chunk in enumerate(_chunks(todo, files_per_commit, store.exists(name))):
         if max_commits is not None and i >= max_commits:
             break
         files = _file_list(spark, chunk)
         version = store.begin(name)
         _merge_readings(store, name, "", _rows_of(raw, chunk), version)
-        version.write_extra("applied", files if applied is None else applied.unionByName(files))
+        version.write_extra("applied", _with_files(applied, files))
         version.commit({"files": len(chunk)})
         applied = store.read_extra(name, "applied")
     return store.read(name).select(*RAW_COLUMNS)
@@ -105,7 +116,7 @@ def _match_months(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def refresh_monthly_aggregates(spark: SparkSession, raw: DataFrame, store: TableStore,
-                               name: str = "monthly_aggregates_corrected", files_per_commit: int = 200,
+                               name: str = "monthly_aggregates_corrected", files_per_commit: int | None = None,
                                max_commits: int | None = None) -> DataFrame:
     """Keep the corrected monthly table ``name`` current as files arrive.
 
@@ -118,7 +129,7 @@ def refresh_monthly_aggregates(spark: SparkSession, raw: DataFrame, store: Table
     columns = TABLE_COLUMNS["monthly_aggregates"]
     applied = store.read_extra(name, "applied")
     todo = pending_files(raw, applied)
-    for i, chunk in enumerate(_chunks(todo, files_per_commit)):
+    for i, chunk in enumerate(_chunks(todo, files_per_commit, store.exists(name))):
         if max_commits is not None and i >= max_commits:
             break
         files = _file_list(spark, chunk)
@@ -133,7 +144,7 @@ def refresh_monthly_aggregates(spark: SparkSession, raw: DataFrame, store: Table
             kept = _match_months(store.read(name, columns, partitions=years), touched, "left_anti").select(*columns)
             table = kept.unionByName(table)
         version.write_partitions(table, "year")
-        version.write_extra("applied", files if applied is None else applied.unionByName(files))
+        version.write_extra("applied", _with_files(applied, files))
         version.commit({"files": len(chunk)})
         applied = store.read_extra(name, "applied")
     return store.read(name, columns)

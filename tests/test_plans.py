@@ -72,10 +72,13 @@ def test_station_join_is_broadcast(ds):
     assert "BroadcastHashJoin" in p
 
 
+# Spark has no gamma distribution, so this one ends in a vectorised Python function.
+WITH_PYTHON = {"station_climate_clusters", "drought_index"}
+
 READ_ONLY_JOBS = [
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and not name.startswith("_")
-    and "warehouse" not in inspect.signature(fn).parameters and name != "station_climate_clusters"
+    and "warehouse" not in inspect.signature(fn).parameters and name not in WITH_PYTHON
 ]
 
 

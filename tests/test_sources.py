@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.schema import RAW_CSV_COLUMNS
-from stationflow.sources.observations import parse_observations, read_delivered_csv
+from stationflow.sources.observations import parse_observations, read_delivered_csv, read_delivery_folder
 from stationflow.sources.stations import read_stations
 from stationflow.sources.store import TableStore
 from tests.fixtures import READINGS, STATION_ROWS, raw_frame
@@ -57,3 +57,20 @@ def test_store_round_trip_and_names(spark, scratch):
         store.write(df, "")
     with pytest.raises(FileNotFoundError):
         store.read("missing")
+
+
+def test_delivery_folder_by_position(spark, tmp_path):
+    (tmp_path / "by_year" / "2000.csv").mkdir(parents=True)
+    (tmp_path / "daily").mkdir()
+    # Made-up readings with quotes, a comma and a line break in their flags.
+    (tmp_path / "by_year" / "2000.csv" / "part-0.csv").write_text('USC00000001,20000101,TMAX,12,"a,""b",,S,\n', newline="")
+    (tmp_path / "by_year" / "2000.csv" / "part-1.csv").write_text('USC00000001,20000102,TMAX, 13,"x\ny","", \\,0700\nUSC00000001,bad\n', newline="")
+    (tmp_path / "daily" / "2001 01+.csv").write_text("FRC00000003,20010101,PRCP,,,,,\n")
+    (tmp_path / "daily" / "notes.txt").write_text("no readings\n")
+    rows = {tuple(r)[:9] for r in read_delivery_folder(spark, str(tmp_path)).collect()}
+    assert rows == {
+        ("USC00000001", "20000101", "TMAX", "12", 'a,"b', None, "S", None, "by_year/2000.csv"),
+        ("USC00000001", "20000102", "TMAX", " 13", "x\ny", None, " \\", "0700", "by_year/2000.csv"),
+        ("USC00000001", "bad", None, None, None, None, None, None, "by_year/2000.csv"),
+        ("FRC00000003", "20010101", "PRCP", None, None, None, None, None, "daily/2001 01+.csv"),
+    }
