@@ -11,12 +11,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A comment, an element whose content is no text, or a tag.
+#: The attributes of a tag. Quotes enclose a value only right after its equals sign;
+#: anywhere else, as in ``title=Don't``, they are ordinary characters.
+_ATTRIBUTES = r"(?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
+#: A comment, an element whose content is no text, or a tag. Each goes on to the end of
+#: the page if nothing closes it, and nothing is ever read twice.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|iframe|textarea|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    rf"|<(script|style|template|noscript|svg|iframe|textarea|select|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)({_ATTRIBUTES})(?:>|\Z)",
     re.S | re.I,
 )
 #: Elements that stand within a line of text.

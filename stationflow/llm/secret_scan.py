@@ -196,7 +196,15 @@ class SecretFormats:
 
 
 def _outside(candidates: list[re.Match], spans: list[tuple]) -> list[re.Match]:
-    return [m for m in candidates if not any(s[0] < m.end() and m.start() < s[2] for s in spans)]
+    """The candidates, in order of the text, that no span touches. One walk over both."""
+    spans, reach, i, free = sorted(spans), 0, 0, []
+    for m in candidates:
+        while i < len(spans) and spans[i][0] < m.end():
+            reach = max(reach, spans[i][2])
+            i += 1
+        if reach <= m.start():
+            free.append(m)
+    return free
 
 
 def learn_secret_formats(docs: DataFrame, sample: int = 400) -> SecretFormats:
