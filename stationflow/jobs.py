@@ -24,6 +24,7 @@ from stationflow.operators import analytics as A
 from stationflow.operators import approximate as X
 from stationflow.operators import cleaning as C
 from stationflow.operators import climate as CL
+from stationflow.operators import climate_classes as CC
 from stationflow.operators import clustering as K
 from stationflow.operators import inventory as I
 from stationflow.operators import neighbours as N
@@ -496,6 +497,11 @@ def climate_indices(spark, data_dir) -> DataFrame:
     return CL.climate_indices(CL.valid_days(C.deduplicate_observations(by_day)))
 
 
+def koppen_climate_classes(spark, data_dir) -> DataFrame:
+    by_day = Dataset(spark, data_dir).raw().repartition("station_id", "date")
+    return CC.koppen_climate_classes(CC.climate_normals(CL.valid_days(C.deduplicate_observations(by_day))))
+
+
 def drought_index(spark, data_dir, min_years: int = 20) -> DataFrame:
     return CL.drought_index(C.valid_precipitation(_corrected(Dataset(spark, data_dir))), min_years)
 
