@@ -535,6 +535,11 @@ def station_series_breaks(spark, data_dir, radius_km: float = 500.0, min_months:
     return N.station_series_breaks(C.valid_temperatures(_corrected(ds)), ds.stations(), radius_km, min_months)
 
 
+def storm_events(spark, data_dir, radius_km: float = 250.0, threshold_mm: float = 70.0) -> DataFrame:
+    ds = Dataset(spark, data_dir)
+    return N.storm_events(C.valid_precipitation(_corrected(ds)), ds.stations(), radius_km, threshold_mm)
+
+
 # -- incremental merges and streams -------------------------------------------------------
 
 def upsert_observations(spark, data_dir, files_per_commit: int | None = None, max_commits: int | None = None,

@@ -161,3 +161,17 @@ STATION_SERIES_BREAKS_SQL = with_corrected(
         FROM s WHERE k > 0 AND n >= 60 AND s > 1e-9) t) u
     WHERE rn = 1"""
 )
+
+STORM_EVENTS_SQL = with_corrected(
+    f""", h AS (SELECT row_number() OVER (ORDER BY date, station_id) AS i, station_id, date, precip_mm, latitude, longitude
+          FROM {_RAIN} r JOIN {_PLACES} p USING (station_id) WHERE precip_mm >= 70),
+    links AS (SELECT a.i AS a, b.i AS b FROM h a JOIN h b ON b.date BETWEEN a.date - 1 AND a.date + 1
+              AND (a.station_id = b.station_id OR {_distance('a', 'b')} <= 250)),
+    reach AS (SELECT a, b FROM (
+      WITH RECURSIVE r(a, b) AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM r JOIN links l ON r.b = l.a)
+      SELECT * FROM r) x)
+    SELECT f.date AS first_day, f.station_id AS first_station, max(h.date) AS last_day, count(DISTINCT h.station_id) AS stations,
+      count(*) AS station_days, max(h.precip_mm) AS max_mm
+    FROM (SELECT a, min(b) AS first FROM reach GROUP BY a) c JOIN h ON h.i = c.a JOIN h f ON f.i = c.first
+    GROUP BY f.date, f.station_id"""
+)

@@ -137,3 +137,59 @@ def station_series_breaks(
         "station_id", F.col("best.next_month").alias("break_month"), (-F.col("best.rank")).alias("statistic"),
         F.col("best.shift").alias("shift_c"), F.col("n").alias("months"),
     )
+
+
+def _earliest_reachable(links: DataFrame) -> DataFrame:
+    """For each ``node`` the least one that links lead to. ``links`` has both directions
+    of every link, and one from each node to itself. Every round, a node takes the least
+    label around it and then that label's own, so far ends meet in few rounds."""
+    links = links.checkpoint()
+    labels = links.groupBy("node").agg(F.min("other").alias("first")).checkpoint()
+    while True:
+        around = (
+            links.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("first").alias("near"))
+        )
+        ahead = labels.select(F.col("node").alias("near"), F.col("first").alias("next"))
+        lower = around.join(ahead, "near").select("node", "next").join(labels, "node").checkpoint()
+        labels = lower.select("node", F.col("next").alias("first"))
+        if lower.where(F.col("next") != F.col("first")).isEmpty():
+            return labels
+
+
+def storm_events(
+    valid_precipitation: DataFrame, stations: DataFrame, radius_km: float = 250.0, threshold_mm: float = 70.0
+) -> DataFrame:
+    """Storms: heavy-rain days of stations, joined where they are at most a day and
+    ``radius_km`` apart, directly or by way of others.
+
+    Per storm: its first and last day, the least station id hit on the first day, the
+    stations hit, their heavy days, and the greatest daily amount. Takes one valid
+    reading per station and day; stations without valid coordinates are left out.
+    """
+    places = located(stations).select("station_id")
+    heavy = (
+        valid_precipitation.where(F.col("date").isNotNull() & (F.col("precip_mm") >= threshold_mm))
+        .join(places, "station_id", "left_semi")
+        .select(F.struct("date", "station_id").alias("node"), "station_id", "date", "precip_mm")
+        .checkpoint()
+    )
+    near = station_pairs(stations, radius_km).select("station_id", "other").union(
+        places.select("station_id", F.col("station_id").alias("other"))
+    )
+    days = F.explode(F.sequence(F.date_sub("date", 1), F.date_add("date", 1))).alias("day")
+    links = (
+        heavy.select("node", "station_id", days)
+        .join(near, "station_id")
+        .join(heavy.select(F.col("station_id").alias("other"), F.col("date").alias("day"), F.col("node").alias("to")), ["other", "day"])
+        .select("node", F.col("to").alias("other"))
+    )
+    return (
+        heavy.join(_earliest_reachable(links), "node")
+        .groupBy("first")
+        .agg(
+            F.max("date").alias("last_day"), F.count_distinct("station_id").alias("stations"),
+            F.count("*").alias("station_days"), F.max("precip_mm").alias("max_mm"),
+        )
+        .select(F.col("first.date").alias("first_day"), F.col("first.station_id").alias("first_station"),
+                "last_day", "stations", "station_days", "max_mm")
+    )

@@ -15,7 +15,7 @@ from stationflow.functions.distributions import gamma_probability
 from stationflow.functions.places import distance_km, point
 from stationflow.operators import climate_sql
 from stationflow.operators.climate import drought_index
-from stationflow.operators.neighbours import fill_temperature_gaps, station_pairs
+from stationflow.operators.neighbours import fill_temperature_gaps, station_pairs, storm_events
 from stationflow.operators.network import operating_years
 from tests.conftest import assert_same_rows, duck, sf_dir
 
@@ -122,7 +122,7 @@ def test_climate_laws(spark):
     assert wide.where("`2` > `5` or `5` > `10` or `50` > `100`").isEmpty()
 
 
-@pytest.mark.parametrize("name", ["rain_return_levels", "station_series_breaks"])
+@pytest.mark.parametrize("name", ["rain_return_levels", "station_series_breaks", "storm_events"])
 def test_long_records_match_reference(spark, name):
     """These need more years than the smallest tables have."""
     path = sf_dir("sf0.1")
@@ -141,3 +141,19 @@ def test_stored_reports_answer_without_readings(spark, scratch):
     assert not [f for f in later.inputFiles() if "observations" in f]
     short = jobs.stored_scope_reports(spark, path, start_year=2010, end_year=2015, build=False, warehouse=scratch)
     assert not short.where("section = 'trends_monthly'").isEmpty()
+
+
+def test_storms_join_along_a_path(spark):
+    """A storm that crosses the date line, one station a day, and one that stays apart."""
+    stations = [(f"S{i:02}", 0.0, (170.0 + i + 180) % 360 - 180) for i in range(40)] + [("far", 60.0, 0.0)]
+    places = spark.createDataFrame(stations, "station_id string, latitude double, longitude double")
+    rain = [(f"S{i:02}", i, 70.0 + i) for i in range(40)] + [("S00", 2, 500.0), ("far", 1, 80.0), ("far", 3, 69.9), ("S39", 100, 71.0)]
+    days = spark.createDataFrame(rain, "station_id string, day int, precip_mm double").select(
+        "station_id", "precip_mm", F.date_add(F.lit("2000-01-01").cast("date"), F.col("day")).alias("date")
+    )
+    found = sorted((str(r.first_day), r.first_station, str(r.last_day), r.stations, r.station_days, r.max_mm) for r in storm_events(days, places).collect())
+    assert found == [
+        ("2000-01-01", "S00", "2000-02-09", 40, 41, 500.0),
+        ("2000-01-02", "far", "2000-01-02", 1, 1, 80.0),
+        ("2000-04-10", "S39", "2000-04-10", 1, 1, 71.0),
+    ]

@@ -11,7 +11,7 @@ STORED = ("load_observations", "upsert_observations", "refresh_monthly_aggregate
 DERIVED = (
     "station_climate_clusters", "climate_indices", "drought_index", "rain_return_levels", "precipitation_percentile_days",
     "snow_season_lengths", "global_temperature_index", "fill_temperature_gaps", "station_series_breaks",
-    "station_network_changes", "operating_period_coverage", "profile_recent_quality",
+    "station_network_changes", "operating_period_coverage", "profile_recent_quality", "storm_events", "koppen_climate_classes",
 )
 
 
