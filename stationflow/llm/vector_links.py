@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.common import connected_components, keep
-from stationflow.llm.vectors import BLOCK, matrix, same_width, sound_vectors, to_blocks, unpack, widest
+from stationflow.llm.vectors import extent, in_order, matrix, same_width, sound_vectors, to_blocks, unpack
 
 #: Intervals up to this length are compared as a whole.
 INTERVAL = 256
@@ -149,10 +149,12 @@ def similar_vectors(
     similarity), ``component_id`` (the smallest id that links lead to) and
     ``kept`` (whether that is the row's own). Vectors that are null, zero or hold
     null or non-finite components link with nothing. Shorter vectors count as
-    filled up with zeros.
+    filled up with zeros. Repeated rows come back as often as they are there, and each
+    links with the others; an id with several vectors has the most links and the
+    smallest component of them.
     """
     sound = sound_vectors(rows, id_column, column).where(F.exists("vector", lambda x: x != 0))
-    width = max(1, widest(sound))
+    width = max(1, extent(sound)[1])
     sound = same_width(sound, width)
     texts = sound.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     top = F.array_max(F.transform("vector", F.abs))  # keeps squares of tiny and huge components in range
@@ -172,13 +174,10 @@ def similar_vectors(
                 [*batch.columns, pa.array(list(cell), pa.list_(pa.int32()))], [*batch.schema.names, "cell"]
             )
 
-    ordered = (
-        unit.select("vector", "id", "copies")
-        .mapInArrow(cells, "vector array<double>, id long, copies long, cell array<int>")
-        .repartitionByRange(1 + number // BLOCK, "cell", "id")
-        .sortWithinPartitions("cell", "id")
+    placed = unit.select("vector", "id", "copies").mapInArrow(
+        cells, "vector array<double>, id long, copies long, cell array<int>"
     )
-    blocks = keep(to_blocks(ordered))
+    blocks = keep(to_blocks(in_order(placed, number, "cell", "id")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,12 +219,15 @@ def similar_vectors(
         )
     )
     members = sound.join(texts.select("vector", F.col("id").alias("first")), "vector").select("id", "first")
-    own = F.col(id_column)
+    by_id = members.join(classes, "first").groupBy("id").agg(
+        F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id")
+    )
+    own = F.col("own")
     return (
-        rows.select(own)
-        .join(keep(members.join(classes, "first").drop("first")), own == F.col("id"), "left")
+        rows.select(F.col(id_column).alias("own"))
+        .join(keep(by_id), own == F.col("id"), "left")
         .select(
-            own,
+            own.alias(id_column),
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
             F.coalesce("component_id", own).alias("component_id"),
             F.coalesce(F.col("component_id") == own, F.lit(True)).alias("kept"),

@@ -39,9 +39,21 @@ def same_width(vectors: DataFrame, width: int) -> DataFrame:
     return vectors.withColumn("vector", full)
 
 
-def widest(vectors: DataFrame) -> int:
-    """The length of the longest vector; 0 without vectors."""
-    return vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+def extent(vectors: DataFrame) -> tuple[int, int]:
+    """How many vectors there are, and the length of the longest (0 without any)."""
+    number, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return number, width or 0
+
+
+def in_order(vectors: DataFrame, number: int, *columns: str, once: bool = False) -> DataFrame:
+    """Sort ``number`` vectors for ``to_blocks``; with ``once``, repeated rows come once.
+    Each partition fills several blocks, so few stay small, however many partitions the
+    session's shuffles have."""
+    partitions = 1 + number // (4 * BLOCK)
+    spread = vectors.repartitionByRange(partitions, *columns)
+    if once:  # equal rows are in one partition already, so this shuffles nothing
+        spread = spread.dropDuplicates([*columns, "vector"])
+    return spread.sortWithinPartitions(*columns).coalesce(partitions)
 
 
 def unpack(vectors: bytes, width: int) -> np.ndarray:

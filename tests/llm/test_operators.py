@@ -26,7 +26,7 @@ from stationflow.llm.packing import best_fit, pack_documents
 from stationflow.llm.secret_scan import learn_secret_formats, scan_secrets
 from stationflow.llm.url_rules import judge_urls, rules_table
 from stationflow.llm.vector_links import similar_vectors
-from stationflow.llm.vector_search import top_matches
+from stationflow.llm.vector_search import Best, CoverTree, cover_tree, search, top_matches
 
 DOCS = "doc_id long, text string, lang string, source string, size string, n_lines int, score string"
 
@@ -138,6 +138,39 @@ def test_top_matches_and_similar_vectors(spark):
     assert top_matches(table.limit(0), table).count() == similar_vectors(table.limit(0)).count() == 0
 
 
+def test_repeated_vectors(spark):
+    rows = [(1, [4.0, 0.0]), (2, [3.0, 0.0]), (2, [3.0, 0.0]), (3, [2.0, 1.0]), (4, [0.0, 5.0]), (3, [0.0, 9.0])]
+    table = spark.createDataFrame(rows, "id long, embedding array<double>")
+    found = top_matches(table, table.where("id = 1"), k=3, id_column="id").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 12), (1, 2, 3, 8), (1, 3, 3, 0)]
+    got = sorted(map(tuple, similar_vectors(table, 0.95, id_column="id").collect()))
+    assert got == [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 1, 3, True), (3, 1, 3, True), (4, 1, 3, False)]
+
+
+@pytest.mark.parametrize("spread", [0.0, 30.0, 1000.0])
+def test_cover_tree_search(spread):
+    rng = np.random.default_rng(1)
+    middles = rng.normal(size=(40, 16)) * 1000
+    points = np.floor(middles[rng.integers(0, 40, 4000)] + rng.normal(size=(4000, 16)) * spread)
+    order, nodes, radii = cover_tree(points)
+    assert sorted(order) == list(range(4000)) and len(nodes) > 16
+    tree = CoverTree(points[order], nodes, radii)
+    for i in range(len(nodes)):
+        inside = tree.points[tree.start[i] : tree.end[i]]
+        assert np.linalg.norm(inside - tree.centers[i], axis=1).max() <= radii[i] + 1e-6
+    chosen = np.arange(0, 4000, 9)
+    asked_order, *rest = cover_tree(points[chosen])
+    asked, ids = CoverTree(points[chosen][asked_order], *rest), chosen[asked_order]
+    best = Best(np.full(len(ids), -np.inf), 5)
+    formed = search(asked, ids, tree, order, best)
+    scores = asked.points @ points.T
+    scores[np.arange(len(ids)), ids] = -np.inf
+    want = np.lexsort((np.broadcast_to(np.arange(4000), scores.shape), -scores), axis=1)[:, :5]
+    assert (best.ids == want).all()
+    if spread < 100:  # groups that lie apart are mostly skipped
+        assert formed < len(ids) * 4000 / 2
+
+
 def test_secrets(spark, docs, none):
     rng = random.Random(2)
     hexes = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(60)]  # made-up credentials
