@@ -17,6 +17,8 @@ from stationflow.llm.vectors import extent, in_order, matrix, same_width, sound_
 
 #: Intervals up to this length are compared as a whole.
 INTERVAL = 256
+#: Size of a block at most. A task holds two.
+BLOCK_BYTES = 32 << 20
 
 
 def near_intervals(a: np.ndarray, b: np.ndarray, reach: float, same: bool) -> Iterator[tuple[slice, slice]]:
@@ -97,6 +99,13 @@ def reach_of(cosine: float) -> float:
     return math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-6
 
 
+def block_size(number: int, width: int, tasks: int) -> int:
+    """Vectors per block, so that pairs of blocks keep all ``tasks`` busy. Larger blocks
+    are sent to fewer partners, but none takes more than ``BLOCK_BYTES``."""
+    enough = math.ceil(number / math.ceil(math.sqrt(2 * tasks)))
+    return max(1, min(BLOCK_BYTES // (8 * width), max(INTERVAL, enough)))
+
+
 def _near_blocks(blocks: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
     """Pairs of blocks (``a`` up to ``b``) that may hold vectors within ``reach``: their
     cells on the first axis meet and their boxes on all axes are near."""
@@ -157,10 +166,18 @@ def similar_vectors(
     width = max(1, extent(sound)[1])
     sound = same_width(sound, width)
     texts = sound.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    top = F.array_max(F.transform("vector", F.abs))  # keeps squares of tiny and huge components in range
-    scaled = texts.withColumn("vector", F.transform("vector", lambda x: x / top))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    unit = keep(scaled.withColumn("vector", F.transform("vector", lambda x: x / length)))
+
+    def directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = matrix(batch.column(0))
+            # Keeps the squares of tiny and huge components in range.
+            points = points / np.abs(points).max(axis=1, keepdims=True)
+            points /= np.linalg.norm(points, axis=1, keepdims=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(points), pa.list_(pa.float64())), *batch.columns[1:]], batch.schema.names
+            )
+
+    unit = keep(texts.mapInArrow(directions, "vector array<double>, id long, copies long"))
     number = unit.count()
     axes = np.eye(width)[:, :leading]
     if number > 1:
@@ -177,7 +194,8 @@ def similar_vectors(
     placed = unit.select("vector", "id", "copies").mapInArrow(
         cells, "vector array<double>, id long, copies long, cell array<int>"
     )
-    blocks = keep(to_blocks(in_order(placed, number, "cell", "id")))
+    size = block_size(number, width, rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = keep(to_blocks(in_order(placed, number, "cell", "id", size=size), size))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,7 +10,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Vectors in a block at most; with 1024 components of 8 bytes that is 32 MB.
+#: Vectors in a block, unless a caller asks for another size; with 1024 components of
+#: 8 bytes that is 32 MB.
 BLOCK = 4096
 BLOCKS = "block long, ids binary, copies binary, vectors binary, width int"
 
@@ -45,11 +46,11 @@ def extent(vectors: DataFrame) -> tuple[int, int]:
     return number, width or 0
 
 
-def in_order(vectors: DataFrame, number: int, *columns: str, once: bool = False) -> DataFrame:
-    """Sort ``number`` vectors for ``to_blocks``; with ``once``, repeated rows come once.
-    Each partition fills several blocks, so few stay small, however many partitions the
-    session's shuffles have."""
-    partitions = 1 + number // (4 * BLOCK)
+def in_order(vectors: DataFrame, number: int, *columns: str, size: int = BLOCK, once: bool = False) -> DataFrame:
+    """Sort ``number`` vectors for ``to_blocks`` of that size; with ``once``, repeated
+    rows come once. Each partition fills several blocks, so few stay small, however many
+    partitions the session's shuffles have."""
+    partitions = 1 + number // (4 * size)
     spread = vectors.repartitionByRange(partitions, *columns)
     if once:  # equal rows are in one partition already, so this shuffles nothing
         spread = spread.dropDuplicates([*columns, "vector"])
@@ -60,8 +61,8 @@ def unpack(vectors: bytes, width: int) -> np.ndarray:
     return np.frombuffer(vectors, dtype=np.float64).reshape(-1, width)
 
 
-def to_blocks(vectors: DataFrame) -> DataFrame:
-    """Gather ``id``, ``vector`` and ``copies`` into blocks, in the order of the
+def to_blocks(vectors: DataFrame, size: int = BLOCK) -> DataFrame:
+    """Gather ``id``, ``vector`` and ``copies`` into blocks of ``size``, in the order of the
     rows. A block never spans two partitions. Numbers are stored as 8 bytes each."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,10 +80,10 @@ def to_blocks(vectors: DataFrame) -> DataFrame:
 
         for batch in batches:
             while batch.num_rows:
-                held.append(batch.slice(0, BLOCK - rows))
-                batch = batch.slice(BLOCK - rows)
+                held.append(batch.slice(0, size - rows))
+                batch = batch.slice(size - rows)
                 rows += held[-1].num_rows
-                if rows == BLOCK:
+                if rows == size:
                     yield block()
                     number, held, rows = number + 1, [], 0
         if rows:

@@ -25,7 +25,7 @@ from stationflow.llm.ngram_join import keep_one_of_each, near_duplicates, possib
 from stationflow.llm.packing import best_fit, pack_documents
 from stationflow.llm.secret_scan import learn_secret_formats, scan_secrets
 from stationflow.llm.url_rules import judge_urls, rules_table
-from stationflow.llm.vector_links import similar_vectors
+from stationflow.llm.vector_links import BLOCK_BYTES, block_size, similar_vectors
 from stationflow.llm.vector_search import Best, CoverTree, cover_tree, search, top_matches
 
 DOCS = "doc_id long, text string, lang string, source string, size string, n_lines int, score string"
@@ -147,6 +147,12 @@ def test_repeated_vectors(spark):
     assert got == [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 1, 3, True), (3, 1, 3, True), (4, 1, 3, False)]
 
 
+def test_blocks_keep_tasks_busy_and_bounded():
+    assert block_size(50_000, 64, 8) == 12_500
+    assert block_size(10**9, 64, 8) * 64 * 8 == BLOCK_BYTES
+    assert block_size(3, 10**8, 8) == 1
+
+
 @pytest.mark.parametrize("spread", [0.0, 30.0, 1000.0])
 def test_cover_tree_search(spread):
     rng = np.random.default_rng(1)
