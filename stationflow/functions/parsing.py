@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = tuple("0123456789")
+_DIGITS = "0123456789"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,6 +26,12 @@ def _last_char(c: Column) -> Column:
     return F.substring(c, -1, 1)
 
 
+def _is_one_of(char: Column, characters: str) -> Column:
+    """Whether a text of one character is among ``characters``. Names the text once, which
+    keeps the generated code short where filters repeat it."""
+    return F.instr(F.lit(characters), char) > 0
+
+
 def parse_int_text(c: Column | str) -> Column:
     """Integer written by the text, or null when it is not a 32-bit integer.
 
@@ -37,7 +43,7 @@ def parse_int_text(c: Column | str) -> Column:
     anything else inside, and values outside the 32-bit range) does the rest.
     """
     t = F.btrim(_col(c), F.lit(" \t"))
-    shaped = _first_char(t).isin(*_DIGITS, "+", "-") & _last_char(t).isin(*_DIGITS)
+    shaped = _is_one_of(_first_char(t), f"+-{_DIGITS}") & _is_one_of(_last_char(t), _DIGITS)
     return F.when(shaped, t.try_cast("int"))
 
 
@@ -60,7 +66,7 @@ def parse_date_text(c: Column | str) -> Column:
     """
     c = _col(c)
     n = c.try_cast("int")
-    shaped = (F.length(c) == 8) & _first_char(c).isin(*_DIGITS) & _last_char(c).isin(*_DIGITS)
+    shaped = (F.length(c) == 8) & _is_one_of(_first_char(c), _DIGITS) & _is_one_of(_last_char(c), _DIGITS)
     year = F.floor(n / 10000).cast("int")
     month = (F.floor(n / 100) % 100).cast("int")
     day = (n % 100).cast("int")

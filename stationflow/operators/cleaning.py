@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +75,9 @@ def quarantine_reason(raw: DataFrame) -> DataFrame:
         )
         .when(F.col("qflag").isNotNull(), F.lit("flagged"))
     )
-    return raw.select(*RAW_COLUMNS, reason.alias("reason"))
+    # As the element of an array, the reason is worked out once. A filter on it would
+    # otherwise repeat all rules, in code too long for the JVM to compile.
+    return raw.select(*RAW_COLUMNS, F.explode(F.array(reason)).alias("reason"))
 
 
 # Order that decides which delivery of a (station, day, element) wins: the latest
@@ -82,20 +86,32 @@ DELIVERY_ORDER = ("loaded_at", "source_file", "value", "qflag", "mflag", "sflag"
 READING_KEY = ("station_id", "date", "element")
 
 
-def deduplicate_observations(raw: DataFrame) -> DataFrame:
+def station_month() -> Column:
+    """A number for the station and month of a raw reading, from their texts. Sorting by
+    it first is faster than by texts alone, of which many begin alike."""
+    return F.xxhash64("station_id", F.substring("date", 1, 6))
+
+
+def by_station_month(raw: DataFrame) -> DataFrame:
+    """Raw readings with those of a station and month together. All deliveries of a
+    reading are then in one place, and so is all that a monthly aggregate sums up, which
+    hence leaves one row per station and month however many partitions there are. Even a
+    station with a very long record is spread over many."""
+    return raw.repartition(station_month())
+
+
+def deduplicate_observations(raw: DataFrame, columns: Iterable[str] = RAW_COLUMNS) -> DataFrame:
     """One raw row per (station_id, date, element), compared as stored text: the
     newest delivery, so corrections replace earlier values and repeated loads
     collapse. Remaining ties go to the greatest (source_file, value, qflag,
     mflag, sflag, obs_time), null lowest. Idempotent.
 
     A struct maximum whose fields follow the delivery order: Spark compares
-    structs field by field with nulls lowest, and combines partial maxima
-    map-side, so a twice-loaded file shrinks before the shuffle.
+    structs field by field with nulls lowest. Of the fields only those up to the last
+    one in ``columns`` are read, as those after it decide nothing that is returned.
+    Readings laid out ``by_station_month`` are not shuffled again.
     """
-    rest = [c for c in RAW_COLUMNS if c not in READING_KEY and c not in DELIVERY_ORDER]
-    latest = raw.groupBy(*READING_KEY).agg(
-        F.max(F.struct(*[F.col(c) for c in DELIVERY_ORDER], *[F.col(c) for c in rest])).alias("_d")
-    )
-    return latest.select(
-        *[F.col(c) if c in READING_KEY else F.col(f"_d.{c}").alias(c) for c in RAW_COLUMNS]
-    )
+    columns = list(columns)
+    order = DELIVERY_ORDER[:max((DELIVERY_ORDER.index(c) + 1 for c in columns if c in DELIVERY_ORDER), default=1)]
+    latest = raw.groupBy(station_month().alias("_month"), *READING_KEY).agg(F.max(F.struct(*order)).alias("_d"))
+    return latest.select(*[F.col(c) if c in READING_KEY else F.col(f"_d.{c}").alias(c) for c in columns])

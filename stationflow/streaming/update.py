@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationflow.operators.cleaning import DELIVERY_ORDER, READING_KEY, deduplicate_observations, quarantine_reason
+from stationflow.operators.cleaning import DELIVERY_ORDER, READING_KEY, by_station_month, quarantine_reason, station_month
 from stationflow.schema import RAW_COLUMNS
 from stationflow.sources.store import TableStore
 from stationflow.streaming.incremental import pending_files, reading_year
@@ -19,28 +19,36 @@ from stationflow.streaming.incremental import pending_files, reading_year
 REPORT = ("source_file", "position", "rows", "quarantined", "added", "changed", "stored")
 
 
-def _effects(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per file position: readings that it was the first to bring (``added``), and
-    stored ones that it replaced by a newer delivery (``changed``). ``current`` holds the
-    readings stored before, one per key."""
-    delivery = F.max(F.struct(*DELIVERY_ORDER)).alias("delivery")
-    steps = (
-        current.withColumn("position", F.lit(0).cast("long"))
-        .unionByName(incoming)
-        .groupBy(*READING_KEY, "position")
-        .agg(delivery)
+def _merge(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The newest delivery of each reading, with ``set_by``: the positions, in order, of the
+    files that brought the reading or replaced it by a newer delivery. ``current`` holds
+    the readings stored before, one per key; they have position 0.
+
+    Only deliveries newer than all before them set anything, and the last of these stays.
+    """
+    rows = by_station_month(current.withColumn("position", F.lit(0).cast("long")).unionByName(incoming))
+    deliveries = Window.partitionBy("month", *READING_KEY).orderBy("position", "delivery")
+    earlier = deliveries.rowsBetween(Window.unboundedPreceding, -1)
+    every = deliveries.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.select("*", station_month().alias("month"), F.struct(*DELIVERY_ORDER).alias("delivery"))
+        .withColumn("before", F.max("delivery").over(earlier))
+        .where(F.col("before").isNull() | (F.col("delivery") > F.col("before")))
+        .withColumn("next", F.lead("position").over(deliveries))
+        .withColumn("set_by", F.collect_list("position").over(every))
+        .where(F.col("next").isNull())
+        .select(*RAW_COLUMNS, F.array_distinct("set_by").alias("set_by"))
     )
-    earlier = Window.partitionBy(*READING_KEY).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.max("delivery").over(earlier)
+
+
+def _effects(merged: DataFrame) -> DataFrame:
+    """Per file position: readings that it was the first to bring (``added``), and
+    stored ones that it replaced by a newer delivery (``changed``)."""
     return (
-        steps.select(
-            "position",
-            before.isNull().cast("long").alias("added"),
-            F.coalesce(F.col("delivery") > before, F.lit(False)).cast("long").alias("changed"),
-        )
+        merged.select(F.posexplode("set_by").alias("earlier", "position"))
         .where("position > 0")
         .groupBy("position")
-        .agg(F.sum("added").alias("added"), F.sum("changed").alias("changed"))
+        .agg(F.count_if(F.col("earlier") == 0).alias("added"), F.count_if(F.col("earlier") > 0).alias("changed"))
     )
 
 
@@ -60,23 +68,30 @@ def apply_deliveries(spark: SparkSession, raw: DataFrame, store: TableStore, nam
         last = report.agg(F.max("position"), F.max("stored")).first() if report is not None else (None, None)
         done, stored = last[0] or 0, last[1] or 0
         order = spark.createDataFrame([(f, done + i) for i, f in enumerate(files, 1)], "source_file string, position long")
-        judged = quarantine_reason(raw.where(F.col("source_file").isin(*files))).join(order, "source_file")
+        delivered = raw.where(F.col("source_file").isin(*files))
+        judged = quarantine_reason(delivered)
 
         version = store.begin(name)
         bad = judged.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason", F.lit(done).alias("run"))
         version.write_partitions(bad, "run", "quarantined")
 
-        good = judged.where(F.col("reason").isNull()).select(*RAW_COLUMNS, "position")
-        years = [r[0] for r in good.select(reading_year()).distinct().collect()]  # one per calendar year
-        current = store.read(name, RAW_COLUMNS, years) if store.exists(name) else good.select(*RAW_COLUMNS).limit(0)
-        merged = deduplicate_observations(current.unionByName(good.select(*RAW_COLUMNS)))
+        good = judged.where(F.col("reason").isNull()).select(*RAW_COLUMNS)
+        if store.exists(name):
+            years = [r[0] for r in good.select(reading_year()).distinct().collect()]  # one per calendar year
+            current = store.read(name, RAW_COLUMNS, years)
+        else:
+            current = spark.createDataFrame([], good.schema)
+        # The list of files is short; sent to every task, it leaves the readings where they are.
+        merged = _merge(current, good.join(F.broadcast(order), "source_file"))
         version.write_partitions(merged.withColumn("year_part", reading_year()), "year_part")
 
-        counts = judged.groupBy("position").agg(F.count("*").alias("rows"), F.count("reason").alias("quarantined"))
+        rows = delivered.groupBy("source_file").agg(F.count("*").alias("rows"))
+        quarantined = version.read_written("quarantined").groupBy("source_file").agg(F.count("*").alias("quarantined"))
         # One row per file, so their running total fits in one task.
         total = F.sum("added").over(Window.orderBy("position")) + stored
         new = (
-            order.join(counts, "position").join(_effects(current, good), "position", "left").na.fill(0, ["added", "changed"])
+            order.join(rows, "source_file").join(quarantined, "source_file", "left")
+            .join(_effects(version.read_written()), "position", "left").na.fill(0, ["quarantined", "added", "changed"])
             .withColumn("stored", total).select(*REPORT)
         )
         version.write_extra("report", (new if report is None else report.unionByName(new)).coalesce(1))
