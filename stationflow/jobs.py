@@ -38,7 +38,7 @@ from stationflow.plans import queries as Q
 from stationflow.plans import reports as R
 from stationflow.plans.bundle import Dataset, Tables
 from stationflow.schema import Scope
-from stationflow.sources.observations import parse_observations, read_delivery_folder
+from stationflow.sources.observations import parse_observations, parse_readings, read_delivery_folder
 from stationflow.sources.requests import answered_scopes
 from stationflow.sources.store import TableStore
 
@@ -406,12 +406,12 @@ def quarantine_observations(spark, data_dir, warehouse: str | None = None) -> Da
 
 
 def deduplicate_observations(spark, data_dir) -> DataFrame:
-    return C.deduplicate_observations(Dataset(spark, data_dir).raw())
+    return C.deduplicate_observations(C.by_station_month(Dataset(spark, data_dir).raw()))
 
 
 def monthly_aggregates_corrected(spark, data_dir, warehouse: str | None = None) -> DataFrame:
     ds = Dataset(spark, data_dir, warehouse)
-    corrected = T.monthly_aggregates(parse_observations(C.deduplicate_observations(ds.raw())))
+    corrected = T.monthly_aggregates(_corrected(ds))
     return BL.store_table(ds.store(), "monthly_aggregates_corrected", corrected, ("station_id", "year", "month"))
 
 
@@ -488,8 +488,8 @@ def operating_period_coverage(spark, data_dir, last_day: str = "2019-12-31") ->
 # -- climate from corrected readings ------------------------------------------------------
 
 def _corrected(ds: Dataset) -> DataFrame:
-    """Typed readings, the newest delivery of each station, day and element."""
-    return parse_observations(C.deduplicate_observations(ds.raw()))
+    """Date and value of the newest delivery of each station, day and element, typed."""
+    return parse_readings(C.deduplicate_observations(C.by_station_month(ds.raw()), (*C.READING_KEY, "value")))
 
 
 def climate_indices(spark, data_dir) -> DataFrame:

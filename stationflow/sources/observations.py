@@ -67,6 +67,17 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def parse_readings(raw: DataFrame) -> DataFrame:
+    """Only what a reading says, typed as by ``parse_observations``, for raw readings that
+    have no more than their station, date, element and value."""
+    return raw.select(
+        "station_id", parse_date_text("date").alias("date"), "element", parse_int_text("value").alias("value")
+    ).select(
+        "station_id", "date", "element", "value", F.year("date").alias("year"), F.month("date").alias("month"),
+        country_code("station_id").alias("country_code"),
+    )
+
+
 def parse_observations(raw: DataFrame) -> DataFrame:
     """Typed readings: ``value`` as int, ``date`` as date, plus ``year``, ``month``
     and ``country_code``. Drops no rows; bad text becomes null. Station, element

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from stationflow import jobs
+from stationflow.operators import tables as T
+from stationflow.plans.bundle import Dataset
 from stationflow.schema import RAW_SCHEMA
 from stationflow.sources.store import TableStore
 from stationflow.streaming import update
-from tests.test_plans import tree
+from tests.conftest import sf_dir
+from tests.test_plans import plan, tree
 
 
 def test_partitions_are_written_from_one_pass(spark, scratch):
@@ -26,3 +30,8 @@ def test_deliveries_are_merged_in_one_shuffle(spark):
     rows = spark.createDataFrame([], RAW_SCHEMA)
     merged = update._merge(rows, rows.selectExpr("*", "1L AS position"))
     assert tree(merged).count("Exchange") <= 1
+
+
+def test_corrected_months_move_only_what_decides_the_value(spark):
+    text = plan(T.monthly_aggregates(jobs._corrected(Dataset(spark, sf_dir("sf0.001")))))
+    assert "REPARTITION_BY_COL" in text and "obs_time" not in text
