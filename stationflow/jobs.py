@@ -394,15 +394,19 @@ def quality_profile(spark, data_dir, since: int = 2015, warehouse: str | None =
 # -- cleaning and inventories -------------------------------------------------------------
 
 def quarantine_observations(spark, data_dir, warehouse: str | None = None) -> DataFrame:
-    """Judges all rows in one pass and stores them as the table ``judged_observations``,
-    the valid ones and the rule breakers in folders of their own, so either is read
-    without the other and both are committed together. Returns the rule breakers with
-    their reason."""
+    """Stores the valid rows as the table ``judged_observations`` and the rule breakers,
+    with their reason, as its side set ``quarantined``; both are committed together.
+    Returns the rule breakers.
+
+    Each set is written as it is read. To write both in one pass, every task would first
+    sort its rows by set, and hold them all for it."""
     ds = Dataset(spark, data_dir, warehouse)
-    store = ds.store("clean")
+    version = ds.store("clean").begin("judged_observations")
     judged = C.quarantine_reason(ds.raw())
-    store.write(judged.withColumn("valid", F.col("reason").isNull()), "judged_observations", partition_by=("valid",))
-    return store.read("judged_observations").where(~F.col("valid")).select(*judged.columns)
+    version.write_data(judged.where(F.col("reason").isNull()).drop("reason"))
+    quarantined = version.write_extra("quarantined", judged.where(F.col("reason").isNotNull()))
+    version.commit()
+    return quarantined
 
 
 def deduplicate_observations(spark, data_dir) -> DataFrame:

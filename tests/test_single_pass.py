@@ -35,3 +35,11 @@ def test_deliveries_are_merged_in_one_shuffle(spark):
 def test_corrected_months_move_only_what_decides_the_value(spark):
     text = plan(T.monthly_aggregates(jobs._corrected(Dataset(spark, sf_dir("sf0.001")))))
     assert "REPARTITION_BY_COL" in text and "obs_time" not in text
+
+
+def test_valid_and_quarantined_rows_are_separate_sets(spark, scratch):
+    path = sf_dir("sf0.001")
+    quarantined = jobs.quarantine_observations(spark, path, warehouse=scratch).count()
+    store = Dataset(spark, path, scratch).store("clean")
+    assert store.read_extra("judged_observations", "quarantined").count() == quarantined > 0
+    assert store.read("judged_observations").count() + quarantined == Dataset(spark, path).raw().count()
