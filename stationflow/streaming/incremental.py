@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.parsing import parse_date_text
-from stationflow.operators.cleaning import deduplicate_observations
+from stationflow.operators.cleaning import READING_KEY, by_station_month, deduplicate_observations
 from stationflow.operators.tables import monthly_aggregates
 from stationflow.schema import RAW_COLUMNS, TABLE_COLUMNS
-from stationflow.sources.observations import parse_observations
+from stationflow.sources.observations import parse_observations, parse_readings
 from stationflow.sources.store import TableStore
 
 _MONTH_KEY = ("station_id", "year", "month")
@@ -78,12 +78,14 @@ def _years(df: DataFrame, column: str) -> list:
 
 def _merge_readings(store: TableStore, name: str, key: str, incoming: DataFrame, version) -> list:
     """Merge ``incoming`` raw rows into the year partitions of the readings set
-    ``key`` they touch; returns the years touched."""
-    incoming = incoming.withColumn(_YEAR_PART, reading_year())
-    years = _years(incoming, _YEAR_PART)
-    current = store.read_extra(name, key, years) if key else (store.read(name, partitions=years) if store.exists(name) else None)
-    both = incoming if current is None else current.select(*RAW_COLUMNS, _YEAR_PART).unionByName(incoming)
-    merged = deduplicate_observations(both.drop(_YEAR_PART)).withColumn(_YEAR_PART, reading_year())
+    ``key`` they touch; returns the years touched. A table without a version yet has
+    nothing to merge with, so its years aren't looked for."""
+    years = []
+    if store.exists(name):
+        years = _years(incoming.select(reading_year().alias(_YEAR_PART)), _YEAR_PART)
+        current = store.read_extra(name, key, years) if key else store.read(name, partitions=years)
+        incoming = current.select(*RAW_COLUMNS).unionByName(incoming)
+    merged = deduplicate_observations(by_station_month(incoming)).withColumn(_YEAR_PART, reading_year())
     version.write_partitions(merged, _YEAR_PART, key)
     return years
 
