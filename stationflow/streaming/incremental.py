@@ -138,11 +138,12 @@ def refresh_monthly_aggregates(spark: SparkSession, raw: DataFrame, store: Table
         incoming = _rows_of(raw, chunk)
         version = store.begin(name)
         years = _merge_readings(store, name, "readings", incoming, version)
-        merged = version.read_written("readings")
-        touched = parse_observations(incoming).select(*_MONTH_KEY).distinct()
-        fresh = monthly_aggregates(_match_months(parse_observations(merged.select(*RAW_COLUMNS)), touched, "left_semi"))
-        table = fresh.select(*columns)
-        if store.exists(name):
+        merged = parse_readings(version.read_written("readings").select(*READING_KEY, "value"))
+        if not store.exists(name):
+            table = monthly_aggregates(merged).select(*columns)
+        else:
+            touched = parse_observations(incoming).select(*_MONTH_KEY).distinct()
+            table = monthly_aggregates(_match_months(merged, touched, "left_semi")).select(*columns)
             kept = _match_months(store.read(name, columns, partitions=years), touched, "left_anti").select(*columns)
             table = kept.unionByName(table)
         version.write_partitions(table, "year")
