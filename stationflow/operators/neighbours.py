@@ -51,26 +51,24 @@ def fill_temperature_gaps(valid_temperatures: DataFrame, stations: DataFrame, ra
     where they meet, so no list of neighbours is ever shuffled. However many readings
     there are, a cell and day have one per station.
     """
-    series = Window.partitionBy("station_id", "element")
     places = _places(stations, radius_km)
     readings = (
         valid_temperatures.where(F.col("date").isNotNull())
         .join(places.select("station_id"), "station_id", "left_semi")
-        .select(
-            "station_id", "element", "date", "month", "temp_c",
-            F.avg("temp_c").over(Window.partitionBy("station_id", "element", "month")).alias("usual"),
-            F.lead("date").over(series.orderBy("date")).alias("next"),
-        )
+        .select("station_id", "element", "date", "month", "temp_c")
     )
-    usual = readings.groupBy("station_id", "element", "month").agg(F.first("usual").alias("usual"))
+    month = ["station_id", "element", "month"]
+    usual = readings.groupBy(*month).agg(F.avg("temp_c").alias("usual"))
+    series = Window.partitionBy("station_id", "element").orderBy("date")
     gaps = (
-        readings.where(F.datediff("next", "date") > 1)
+        readings.select("station_id", "element", "date", F.lead("date").over(series).alias("next"))
+        .where(F.datediff("next", "date") > 1)
         .select("station_id", "element", F.explode(F.sequence(F.date_add("date", 1), F.date_sub("next", 1))).alias("date"))
         .withColumn("month", F.month("date"))
-        .join(usual, ["station_id", "element", "month"])
+        .join(usual, month)
         .join(places.select("station_id", "point", "cell"), "station_id")
     )
-    nearby = readings.join(places.select("station_id", "point", "cells"), "station_id").select(
+    nearby = readings.join(usual, month).join(places.select("station_id", "point", "cells"), "station_id").select(
         F.col("station_id").alias("other"), F.col("point").alias("other_point"), "element", "date",
         (F.col("temp_c") - F.col("usual")).alias("departure"), F.explode("cells").alias("cell"),
     )

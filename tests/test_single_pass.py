@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from stationflow import jobs
 from stationflow.operators import tables as T
+from stationflow.operators.cleaning import valid_temperatures
+from stationflow.operators.neighbours import fill_temperature_gaps
 from stationflow.plans.bundle import Dataset
 from stationflow.schema import RAW_SCHEMA
 from stationflow.sources.store import TableStore
@@ -37,6 +39,12 @@ def test_corrected_months_move_only_what_decides_the_value(spark):
     assert "REPARTITION_BY_COL" in text and "obs_time" not in text
 
 
+def test_usual_temperatures_need_no_sorting(spark):
+    ds = Dataset(spark, sf_dir("sf0.001"))
+    text = tree(fill_temperature_gaps(valid_temperatures(ds.observations()), ds.stations()))
+    assert text.count("Window") == 1
+
+
 def test_valid_and_quarantined_rows_are_separate_sets(spark, scratch):
     path = sf_dir("sf0.001")
     quarantined = jobs.quarantine_observations(spark, path, warehouse=scratch).count()
