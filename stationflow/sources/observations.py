@@ -57,12 +57,17 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
                  recursiveFileLookup=True, pathGlobFilter="*.csv", mode="PERMISSIVE")
         .csv(folder)
     )
-    # The file's path is encoded as in a URL, where a plus sign would stand for a blank.
-    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    # Each row works out its file's name, so that has to be cheap: no regular expressions,
+    # and only paths with encoded characters are decoded. They are encoded as in a URL,
+    # where a plus sign would stand for a blank.
+    path = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    file = F.when(F.contains(path, F.lit("%")), decoded).otherwise(path)
     below = F.substring_index(file, f"{root.rstrip('/')}/", -1)
+    length = F.locate(".csv/", F.concat(below, F.lit("/"))) + 3
     return rows.select(
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_CSV_SCHEMA.fieldNames()],
-        F.regexp_extract(below, r"^(.*?\.csv)(/|$)", 1).alias("source_file"),
+        F.substring(below, F.lit(1), length).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("loaded_at"),
     )
 

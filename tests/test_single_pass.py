@@ -8,6 +8,7 @@ from stationflow.operators.cleaning import valid_temperatures
 from stationflow.operators.neighbours import fill_temperature_gaps
 from stationflow.plans.bundle import Dataset
 from stationflow.schema import RAW_SCHEMA
+from stationflow.sources.observations import read_delivery_folder
 from stationflow.sources.store import TableStore
 from stationflow.streaming import update
 from tests.conftest import sf_dir
@@ -45,6 +46,15 @@ def test_usual_temperatures_need_no_sorting(spark):
     assert text.count("Window") == 1
 
 
+def test_names_of_delivered_files_need_no_regular_expressions(spark, tmp_path):
+    (tmp_path / "2000.csv" / "a.csv").mkdir(parents=True)
+    (tmp_path / "2000.csv" / "a.csv" / "part-0.csv").write_text("FRC00000003,20010101,PRCP,,,,,\n")
+    rows = read_delivery_folder(spark, str(tmp_path))
+    assert [r.source_file for r in rows.collect()] == ["2000.csv"]
+    text = plan(rows)
+    assert "regexp" not in text and text.count("UrlCodec") == text.count("CASE WHEN Contains")
+
+
 def test_valid_and_quarantined_rows_are_separate_sets(spark, scratch):
     path = sf_dir("sf0.001")
     quarantined = jobs.quarantine_observations(spark, path, warehouse=scratch).count()
